@@ -25,9 +25,14 @@ def _between(df: DataFrame, col: str, start, end) -> DataFrame:
     return df
 
 
-def coin_ticks(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Valid coin ticks: no null column, each distinct row once."""
-    return complete_rows(_between(read_table(spark, root, "coin_ticks"), "cmp_last_updated", start, end))
+def coin_ticks(spark: SparkSession, root: str, start=None, end=None, dedupe: bool = True) -> DataFrame:
+    """Valid coin ticks: no null column, each distinct row once.
+
+    ``dedupe=False`` skips the distinct for callers whose own aggregation is
+    insensitive to exact repeats (max, min, latest-by).
+    """
+    df = _between(read_table(spark, root, "coin_ticks"), "cmp_last_updated", start, end)
+    return complete_rows(df) if dedupe else df.dropna(how="any")
 
 
 def fx_ticks(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

@@ -53,8 +53,8 @@ SNAPSHOT = T.StructType([
 ])
 
 # Fields of a listings response body that the engine reads. Numbers are read as
-# doubles, so a quoted number is null; cmc_rank is read as text and checked
-# separately for being an integer.
+# doubles, so a quoted number is null; cmc_rank is read as an integer, so a
+# fractional or quoted rank is null.
 LISTING_QUOTE = T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("market_cap", T.DoubleType()),
@@ -62,7 +62,7 @@ LISTING_QUOTE = T.StructType([
 ])
 LISTING = T.StructType([
     T.StructField("symbol", T.StringType()),
-    T.StructField("cmc_rank", T.StringType()),
+    T.StructField("cmc_rank", T.LongType()),
     T.StructField("quote", T.MapType(T.StringType(), LISTING_QUOTE)),
 ])
 LISTINGS_BODY = T.StructType([T.StructField("data", T.ArrayType(LISTING))])

@@ -50,3 +50,15 @@ def write_topic(messages: DataFrame, bootstrap: str, topic: str, checkpoint: str
                 .option("checkpointLocation", checkpoint).start())
     out.write.format("kafka").options(**opts).save()
     return None
+
+
+def publish_messages(messages: DataFrame, target: str, topic: str) -> None:
+    """Publish keyed messages: to Kafka for a ``kafka://host:port`` target, else
+    append them to a landed message log (a Parquet folder with the envelope's
+    key, value and topic columns) at ``target``."""
+    if target.startswith("kafka://"):
+        write_topic(messages, target[len("kafka://"):], topic)
+        return
+    (messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                     F.lit(topic).alias("topic"))
+     .write.mode("append").parquet(target))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.session import run_folder
 
@@ -53,8 +55,16 @@ def read_slice(spark: SparkSession, path: str, first_day: str | None = None, las
     return df
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-               partition_cols: Sequence[str]) -> DataFrame:
+               partition_cols: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """Upsert ``updates`` into a partitioned table without rewriting untouched partitions.
 
     Rows of ``updates`` that equal an existing row change nothing and are set
@@ -65,7 +75,9 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequenc
     lineage and avoids reading and overwriting the same files in one job.
     Returns the changed rows.
     """
-    existing = spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    existing = reader.parquet(path)
+    schema = existing.schema
     cols = existing.columns
     updates = updates.select(*cols)
     same_row = [updates[c].eqNullSafe(existing[c]) for c in cols]
@@ -79,5 +91,5 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequenc
     merged = kept.unionByName(changed)
     staged = run_folder(spark, "merge-staged")
     merged.write.partitionBy(*partition_cols).parquet(staged)
-    replace_partitions(spark.read.parquet(staged).select(*cols), path, partition_cols)
+    replace_partitions(spark.read.schema(schema).parquet(staged).select(*cols), path, partition_cols)
     return changed

@@ -89,3 +89,20 @@ CANDLE_COLUMNS = ["base", "quote", "window_start", "window_end", "open_price", "
                   "max_price", "min_price", "avg_price", "partition_key"]
 
 MARKET_CAP_COLUMNS = ["cmp_last_updated", "cmp_quote", "total_market_cap", "partition_key"]
+
+# The tick table as stored: partitioned by UTC day and coin. Reading it with
+# this schema keeps partition values typed as written (a coin symbol that
+# looks like a number stays text).
+PRICED_TICK = T.StructType([
+    T.StructField("cmp_quote", T.StringType()),
+    T.StructField("cmp_price", T.DoubleType()),
+    T.StructField("cmp_market_cap", T.DoubleType()),
+    T.StructField("cmp_last_updated", T.TimestampType()),
+    T.StructField("wallex_base", T.StringType()),
+    T.StructField("wallex_quote", T.StringType()),
+    T.StructField("wallex_price", T.DoubleType()),
+    T.StructField("wallex_last_updated", T.TimestampType()),
+    T.StructField("base_price_tmn", T.DoubleType()),
+    T.StructField("partition_key", T.DateType()),
+    T.StructField("cmp_base", T.StringType()),
+])

@@ -29,9 +29,7 @@ from candlewick.streaming.ticks import (
     read_tick_table,
     run_tick_stream,
     stream_tick_table,
-    watermarked_coin_ticks,
 )
-from candlewick.streaming.runner import run_available
 
 POSITION = ["partition", "offset"]
 TICK_TABLE_KEY = ["cmp_base", "cmp_quote", "cmp_last_updated", "wallex_quote", "wallex_last_updated"]
@@ -52,10 +50,8 @@ def tick_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Drop repeated coin ticks from the coin message stream within the watermark."""
     out = out or run_folder(spark, "stream_dedupe")
-    ticks = watermarked_coin_ticks(stream_table(spark, root, "coin_messages"))
-    writer = (ticks.writeStream.format("parquet").option("path", f"{out}/ticks")
-              .option("checkpointLocation", f"{out}/_checkpoints/ticks"))
-    run_available(writer, "stream_dedupe")
+    ticks = coin_ticks_of(parse_coin_messages(stream_table(spark, root, "coin_messages")))
+    live.live_first_ticks(ticks, f"{out}/ticks", f"{out}/_checkpoints/ticks")
     return spark.read.parquet(f"{out}/ticks").select(*POSITION, *COIN_FIELDS)
 
 

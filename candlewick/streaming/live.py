@@ -142,3 +142,21 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequ
 def read_candles(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CANDLE_COLUMNS)
 
+
+
+def live_first_ticks(ticks: DataFrame, path: str, checkpoint: str, delay: str = WATERMARK) -> RunReport:
+    """The first message (lowest partition, offset) per coin, quote and instant.
+
+    Unlike ``dropDuplicates``, which keeps whichever repeat a task happens to
+    see first, the aggregation keeps the lowest position whatever the arrival
+    order; the instant is part of the key, so the watermark evicts its state.
+    """
+    cols = ticks.columns
+    first = (ticks.withWatermark("cmp_last_updated", delay)
+             .groupBy("cmp_base", "cmp_quote", "cmp_last_updated")
+             .agg(F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("t"))
+             .select(*[F.col("t")[c].alias(c) for c in cols])
+             .withColumn("partition_key", utc_date("cmp_last_updated")))
+    writer = (first.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(upsert_sink(path, ["cmp_base", "cmp_quote", "cmp_last_updated"], ["partition_key"])))
+    return run_available(writer, "live_first_ticks")

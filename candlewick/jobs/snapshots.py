@@ -16,17 +16,17 @@ COIN_TOPIC = "market.coins"
 
 def normalize_fx_markets(spark: SparkSession, root: str) -> DataFrame:
     """Every market of every usable FX snapshot as a typed FX tick at the fetch second."""
-    return S.fx_market_ticks(read_table(spark, root, "fx_snapshots"))
+    return S.fx_market_ticks(read_table(spark, root, "fx_snapshots", spread=True))
 
 
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
     """Every listing and quote currency of every usable listing snapshot as a coin tick."""
-    return S.normalize_listings(read_table(spark, root, "listing_snapshots"))
+    return S.normalize_listings(read_table(spark, root, "listing_snapshots", spread=True))
 
 
 def fx_snapshot_publish(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """USDT/TMN tick messages from usable FX snapshots, published to the FX topic."""
-    msgs = S.fx_pair_messages(read_table(spark, root, "fx_snapshots"))
+    msgs = S.fx_pair_messages(read_table(spark, root, "fx_snapshots", spread=True))
     publish_messages(msgs, target or run_folder(spark, "fx_topic"), FX_TOPIC)
     return msgs
 
@@ -34,23 +34,23 @@ def fx_snapshot_publish(spark: SparkSession, root: str, target: str | None = Non
 def listing_snapshot_publish(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """USDT coin tick messages from the first two listings of usable listing
     snapshots, published to the coin topic."""
-    msgs = S.listing_messages(read_table(spark, root, "listing_snapshots"))
+    msgs = S.listing_messages(read_table(spark, root, "listing_snapshots", spread=True))
     publish_messages(msgs, target or run_folder(spark, "coin_topic"), COIN_TOPIC)
     return msgs
 
 
 def listing_market_cap_totals(spark: SparkSession, root: str) -> DataFrame:
-    return S.listing_totals(read_table(spark, root, "listing_snapshots"))
+    return S.listing_totals(read_table(spark, root, "listing_snapshots", spread=True))
 
 
 def coin_rank_history(spark: SparkSession, root: str) -> DataFrame:
-    return S.rank_history(read_table(spark, root, "listing_snapshots"))
+    return S.rank_history(read_table(spark, root, "listing_snapshots", spread=True))
 
 
 def snapshot_failure_report(spark: SparkSession, root: str) -> DataFrame:
-    return S.fetch_outcomes(read_table(spark, root, "listing_snapshots"), read_table(spark, root, "fx_snapshots"))
+    return S.fetch_outcomes(read_table(spark, root, "listing_snapshots", spread=True), read_table(spark, root, "fx_snapshots", spread=True))
 
 
 def fx_cross_rate_closure(spark: SparkSession, root: str) -> DataFrame:
     """Each asset of each usable FX snapshot priced in TMN via the shortest market chain."""
-    return cross_rate_closure(read_table(spark, root, "fx_snapshots"))
+    return cross_rate_closure(read_table(spark, root, "fx_snapshots", spread=True))

@@ -32,10 +32,14 @@ def _all_present(cols: list[str]) -> Column:
 
 
 def _parse(messages: DataFrame, wire, fields: list[str], time_field: str) -> DataFrame:
+    # The struct is unpacked with a generator so that each value is parsed once:
+    # a filter on the decoded fields cannot be pushed below a generator, and
+    # Spark would otherwise rewrite field accesses into one parse per field.
+    envelope = [c for c in ENVELOPE_COLUMNS if c in messages.columns]
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, wire)
-    typed = [parsed[f].alias(f) if f != time_field else parse_instant(parsed[f]).alias(f) for f in fields]
-    out = messages.select(*[c for c in ENVELOPE_COLUMNS if c in messages.columns], *typed)
+    wide = messages.select(*envelope, F.inline_outer(F.array(F.from_json(text, wire))))
+    typed = [F.col(f) if f != time_field else parse_instant(F.col(f)).alias(f) for f in fields]
+    out = wide.select(*envelope, *typed)
     reason = (F.when(_all_present(fields), F.lit(None).cast("string"))
               .when(F.col("value").isNull() | (F.length("value") == 0), F.lit("no_value"))
               .when(~is_json_object(F.col("value").cast("string")), F.lit("bad_json"))

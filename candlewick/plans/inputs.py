@@ -16,6 +16,8 @@ from candlewick.operators.decode import parse_coin_messages, parse_fx_messages
 from candlewick.operators.pricing import price_ticks
 from candlewick.sources.tables import read_table
 
+POSITION = ("partition", "offset")
+
 
 def _between(df: DataFrame, col: str, start, end) -> DataFrame:
     if start is not None:
@@ -46,8 +48,8 @@ def priced_ticks(spark: SparkSession, root: str, coin_range=(None, None), fx_ran
 
 
 def coin_messages(spark: SparkSession, root: str) -> DataFrame:
-    return parse_coin_messages(read_table(spark, root, "coin_messages"))
+    return parse_coin_messages(read_table(spark, root, "coin_messages", spread=True, spread_by=POSITION))
 
 
 def fx_messages(spark: SparkSession, root: str) -> DataFrame:
-    return parse_fx_messages(read_table(spark, root, "fx_messages"))
+    return parse_fx_messages(read_table(spark, root, "fx_messages", spread=True, spread_by=POSITION))

@@ -11,10 +11,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch scan of one table; column pruning and filters reach the Parquet reader."""
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False,
+               spread_by: tuple[str, ...] = ()) -> DataFrame:
+    """Batch scan of one table; column pruning and filters reach the Parquet reader.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has
+    cores (a small table in one row group) is redistributed - by a hash of
+    ``spread_by`` when given (cheaper than round-robin, which sorts first) - so
+    per-row work such as JSON parsing runs on every core. A large table
+    already scans in many splits and is left as it is.
+    """
     prepare(spark)
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *spread_by) if spread_by else df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,

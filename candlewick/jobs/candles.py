@@ -52,7 +52,7 @@ def candle_day_refresh(spark: SparkSession, root: str, first_day: str = "2026-03
 
 
 def candles_swapped(spark: SparkSession, root: str) -> DataFrame:
-    """Candles labelled as the original job labels them: newest price as open."""
+    """Candles in the legacy labelling: the newest price as open, the oldest as close."""
     return candles_of(spark, root, swap_open_close=True)
 
 

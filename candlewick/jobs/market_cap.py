@@ -51,7 +51,7 @@ def market_cap_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def total_market_cap_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's total: summed over joined rows, repeats and fan-out included."""
+    """The unvalidated total: summed over joined rows, repeats and fan-out included."""
     pairs = band_join(read_table(spark, root, "coin_ticks"), read_table(spark, root, "fx_ticks"))
     return M.total_market_cap_literal(pairs)
 

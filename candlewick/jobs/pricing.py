@@ -23,7 +23,7 @@ def priced_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interval_join_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's join: no validation or de-duplication, so repeats multiply
+    """The unvalidated join: no validation or de-duplication, so repeats multiply
     and null prices pair (giving a null product)."""
     coin = read_table(spark, root, "coin_ticks")
     fx = read_table(spark, root, "fx_ticks")
@@ -31,7 +31,7 @@ def interval_join_literal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_rate_float32(spark: SparkSession, root: str) -> DataFrame:
-    """The literal pairs with the original job's 32-bit price arithmetic."""
+    """The unvalidated pairs with 32-bit float price arithmetic, for comparison with legacy tables."""
     coin = read_table(spark, root, "coin_ticks")
     fx = read_table(spark, root, "fx_ticks")
     return float32_rate(band_join(coin, fx))

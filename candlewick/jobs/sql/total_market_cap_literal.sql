@@ -1,4 +1,4 @@
--- The original job's total: the cap of every joined row, per coin instant only.
+-- The unvalidated total: the cap of every joined row, per coin instant only.
 SELECT coin.cmp_last_updated, sum(coin.cmp_market_cap) AS total_market_cap,
        CAST(coin.cmp_last_updated AT TIME ZONE 'UTC' AS DATE) AS partition_key
 FROM coin_ticks AS coin JOIN fx_ticks AS fx ON fx.wallex_base = coin.cmp_quote

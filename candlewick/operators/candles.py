@@ -39,8 +39,8 @@ def candles(priced: DataFrame, minutes: int = 10, swap_open_close: bool = False,
             base: str = "cmp_base", quote: str = "wallex_quote", price: str = "base_price_tmn") -> DataFrame:
     """Candles over epoch-aligned windows of ``minutes`` on FX time.
 
-    Empty windows give no row. ``swap_open_close`` labels the newest price
-    open and the oldest close, as the original job's output does.
+    Empty windows give no row. ``swap_open_close`` gives the legacy labelling,
+    where the newest price is called open and the oldest close.
     """
     agg = candle_aggregates(priced, window_start(time_col, minutes), base=base, quote=quote,
                             price=price, order=(time_col, "cmp_last_updated"), tie_break=tie_break)

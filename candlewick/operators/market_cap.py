@@ -31,7 +31,7 @@ def total_market_cap(ticks: DataFrame, with_count: bool = False) -> DataFrame:
 
 
 def total_market_cap_literal(pairs: DataFrame) -> DataFrame:
-    """The original job's sum: every joined row adds its cap, per instant only."""
+    """The unvalidated sum: every joined row adds its cap, per instant only."""
     return (pairs.where(F.col("cmp_last_updated").isNotNull())
             .groupBy("cmp_last_updated").agg(F.sum("cmp_market_cap").alias("total_market_cap"))
             .select("cmp_last_updated", "total_market_cap", utc_date("cmp_last_updated").alias("partition_key")))

@@ -1,7 +1,7 @@
 """Fixed schemas of messages, ticks and landed snapshots.
 
-Numeric tick fields are doubles; the 32-bit arithmetic of the original job is
-available separately (see ``operators.pricing.cross_rate_float32``).
+Numeric tick fields are doubles; 32-bit float arithmetic, as legacy tick tables
+used, is available separately (see ``operators.pricing.cross_rate_float32``).
 """
 
 from pyspark.sql import types as T

@@ -9,9 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings every job relies on: UTC day boundaries, adaptive execution
-# (runtime broadcast of small sides, skew splitting, partition coalescing) and
-# dynamic partition overwrite so a refresh only replaces the partitions it writes.
+# (runtime broadcast of small sides, skew splitting, partition coalescing),
+# dynamic partition overwrite so a refresh only replaces the partitions it
+# writes, and the RocksDB state store, which keeps large streaming join and
+# de-duplication state off the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -57,10 +57,12 @@ def candles_swapped(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candle_stats(spark: SparkSession, root: str) -> DataFrame:
+    """High, low, mean and count of the priced ticks per coin, quote and 10-minute window."""
     return C.candle_stats(priced_ticks(spark, root))
 
 
 def first_last_tick(spark: SparkSession, root: str) -> DataFrame:
+    """The first and last priced tick of every candle (FX time, coin time, price), to audit open and close."""
     return C.first_last_ticks(priced_ticks(spark, root))
 
 
@@ -70,14 +72,17 @@ def candles_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def daily_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, close, high, low, mean and count per coin and quote, days by FX time."""
     return C.daily_candles(priced_ticks(spark, root))
 
 
 def multi_interval_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Candles at 1-, 10- and 60-minute resolution in one table."""
     return C.multi_interval_candles(priced_ticks(spark, root))
 
 
 def window_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Every priced tick tagged with the epoch-aligned 10-minute window of its FX time."""
     return C.window_assign(priced_ticks(spark, root))
 
 
@@ -98,6 +103,7 @@ def candle_returns_of(candles: DataFrame) -> DataFrame:
 
 
 def candle_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each candle's intra-window return and log return from the previous candle's close."""
     return candle_returns_of(candles_of(spark, root))
 
 

@@ -22,6 +22,7 @@ def counted_coin_ticks(spark: SparkSession, root: str, coin_range=(None, None),
 
 
 def market_cap_of(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per exact coin instant and quote of the priced coin ticks, each coin instant once."""
     return M.total_market_cap(counted_coin_ticks(spark, root))
 
 
@@ -47,6 +48,7 @@ def market_cap_day_refresh(spark: SparkSession, root: str, first_day: str = "202
 
 
 def market_cap_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first totals by instant and quote, as printed after a refresh."""
     return market_cap_of(spark, root).orderBy("cmp_last_updated", "cmp_quote").limit(n)
 
 
@@ -62,8 +64,10 @@ def total_market_cap_all_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_cap_by_window(spark: SparkSession, root: str) -> DataFrame:
+    """Total cap per quote and 10-minute window, each coin once at its latest value there."""
     return M.market_cap_by_window(inputs.coin_ticks(spark, root, dedupe=False))
 
 
 def coin_dominance(spark: SparkSession, root: str) -> DataFrame:
+    """Each coin's share of its window's total cap, and its rank by cap."""
     return M.coin_dominance(inputs.coin_ticks(spark, root, dedupe=False))

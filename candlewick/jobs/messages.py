@@ -23,6 +23,7 @@ def decode_coin_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_fx_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Complete FX ticks decoded from the FX topic log, with their positions."""
     return D.fx_ticks_of(inputs.fx_messages(spark, root))
 
 
@@ -68,6 +69,7 @@ def encode_coin_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_fx_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed JSON messages of every complete FX tick row (repeats each give a message)."""
     return E.encode_fx_ticks(read_table(spark, root, "fx_ticks").dropna(how="any", subset=FX_FIELDS))
 
 

@@ -43,6 +43,7 @@ def forecast_next_close(candles: DataFrame, history: int = 6) -> DataFrame:
 
 
 def candle_close_forecast(spark: SparkSession, root: str, history: int = 6) -> DataFrame:
+    """Each coin's next 10-minute close forecast from its last ``history`` candles, with the error where known."""
     return forecast_next_close(candles_of(spark, root), history)
 
 

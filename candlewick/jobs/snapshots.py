@@ -40,14 +40,17 @@ def listing_snapshot_publish(spark: SparkSession, root: str, target: str | None
 
 
 def listing_market_cap_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Listing count, priced count and total USDT cap of each usable listing snapshot."""
     return S.listing_totals(read_table(spark, root, "listing_snapshots", spread=True))
 
 
 def coin_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Best and worst rank and appearance count per listed coin and day."""
     return S.rank_history(read_table(spark, root, "listing_snapshots", spread=True))
 
 
 def snapshot_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landed fetches per source and hour by outcome: usable, HTTP error, unusable body."""
     return S.fetch_outcomes(read_table(spark, root, "listing_snapshots", spread=True), read_table(spark, root, "fx_snapshots", spread=True))
 
 

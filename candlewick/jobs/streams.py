@@ -144,6 +144,7 @@ def end_to_end_candles(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def end_to_end_market_cap(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the logs into the tick table, then refresh candles and market cap; returns the totals."""
     out = ingest(spark, root, out)
     _, cap_path = refresh_from_tick_table(spark, read_tick_table(spark, TickStreamPaths(out).ticks), out)
     return spark.read.parquet(cap_path).select(*MARKET_CAP_COLUMNS)

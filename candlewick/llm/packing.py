@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from candlewick.llm.staging import stage
-from candlewick.llm.text_arrays import TextBlock, blocks
+from candlewick.llm.text_arrays import TextBlock, blocks, slices
 
 CACHED_WORDS = 2_000_000  # distinct words that a worker remembers
 
@@ -162,7 +162,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             rows, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, own in enumerate(encoder.encode(batch.column(1).to_pylist())):
                 own = np.append(own, np.uint32(end_id)).astype("<u4")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 BLOCK_CHARS = 1 << 20
+BATCH_ROWS = 1000
 #: White space that separates words: space and the ASCII controls 9 to 13.
 SPACES = np.zeros(128, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -110,6 +111,13 @@ def blocks(texts: Sequence[str | None], lower: bool = False) -> Iterator[TextBlo
         yield TextBlock(group)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a thousand, which bounds what a task turns into Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def map_texts(df: DataFrame, text_col: str, fields: Sequence[T.StructField],
               make: Callable[[], Callable[[Sequence[str | None]], dict[str, object]]],
               keep: Sequence[str]) -> DataFrame:
@@ -128,9 +136,7 @@ def map_texts(df: DataFrame, text_col: str, fields: Sequence[T.StructField],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches):
             values = compute(batch.column(len(kept)).to_pylist())
             columns = [batch.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
             columns += [pa.array(values[f.name], type=arrow.field(f.name).type) for f in fields]

@@ -194,7 +194,7 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], languages: Sequence[s
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", text_col: str = "text",
           lang_col: str = "lang", id_col: str = "doc_id", rows: Column | None = None,
-          per_label: int = 2000) -> ToxicityModel:
+          per_label: int = 1500) -> ToxicityModel:
     """Train on at most ``per_label`` whole texts with label 1 and as many with 0.
 
     ``rows`` limits the labels that may be learnt from. Labels other than 0 and

@@ -14,9 +14,18 @@ def _col(c: str | Column) -> Column:
 
 
 def decimal_text(text: str | Column) -> Column:
-    """The exact decimal value of plain decimal text, or null (e.g. for '-')."""
+    """The decimal value of plain decimal text, or null (e.g. for '-').
+
+    Digits after the 18th place are cut off, which leaves rounding to fewer places exact.
+    """
+    t = _col(text)
+    return F.when(t.rlike(DECIMAL_TEXT), F.regexp_extract(t, r"^[+-]?\d+(\.\d{1,18})?", 0).try_cast("decimal(38,18)"))
+
+
+def decimal_double(text: str | Column) -> Column:
+    """The double nearest to plain decimal text, or null."""
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,12)"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def round_half_away(dec: str | Column, places: int) -> Column:

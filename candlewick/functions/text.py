@@ -10,9 +10,29 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: JSON as its standard has it: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(text: str | Column, fields: str) -> Column:
+    """An array with the one JSON object that the text is, or with null.
+
+    The text is parsed once, as the element of an array, so that anything before
+    or after the object makes it invalid.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{fields}>", STRICT_JSON)
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
+
+
+def json_text(value: str | Column) -> Column:
+    """The text that a variant holds if it is a JSON string, else null."""
+    v = _col(value)
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def is_json_object(text: str | Column) -> Column:
-    """True when the text is one complete JSON object (cut-off text is not)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one complete JSON object and nothing else."""
+    return json_object(text, "map<string,string>")[0].isNotNull()
 
 
 def iso_millis_text(ts: str | Column) -> Column:

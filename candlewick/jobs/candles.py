@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators.series import previous_value
+from candlewick.operators.trades import valid_trades, volume_candles
 from candlewick.plans.inputs import priced_ticks
-from candlewick.plans.tables import overwrite_table, read_slice, replace_partitions
+from candlewick.plans.tables import day_slice, overwrite_table, read_back, replace_days
 from candlewick.schemas import CANDLE_COLUMNS
 from candlewick.session import run_folder
+from candlewick.sources.tables import read_table
 
 
 def candles_of(spark: SparkSession, root: str, **kw) -> DataFrame:
@@ -28,8 +30,9 @@ def candles_of(spark: SparkSession, root: str, **kw) -> DataFrame:
 def candle_refresh(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Recompute all candles and overwrite the day-partitioned candle table."""
     path = table or run_folder(spark, "candles")
-    overwrite_table(candles_of(spark, root), path, ["partition_key"], sort_cols=["base", "quote", "window_start"])
-    return spark.read.parquet(path).select(*CANDLE_COLUMNS)
+    found = candles_of(spark, root)
+    overwrite_table(found, path, ["partition_key"], sort_cols=["base", "quote", "window_start"])
+    return read_back(found, path).select(*CANDLE_COLUMNS)
 
 
 def candle_day_refresh(spark: SparkSession, root: str, first_day: str = "2026-03-03",
@@ -47,8 +50,8 @@ def candle_day_refresh(spark: SparkSession, root: str, first_day: str = "2026-03
     priced = priced_ticks(spark, root, coin_range=(str(start - tol), str(end + tol)),
                           fx_range=(str(start), str(end)))
     path = table or run_folder(spark, "candles")
-    replace_partitions(C.candles(priced), path, ["partition_key"], sort_cols=["base", "quote", "window_start"])
-    return read_slice(spark, path, first_day, last_day).select(*CANDLE_COLUMNS)
+    table = replace_days(C.candles(priced), path, ["partition_key"], ["base", "quote", "window_start"], first_day, last_day)
+    return day_slice(table, first_day, last_day).select(*CANDLE_COLUMNS)
 
 
 def candles_swapped(spark: SparkSession, root: str) -> DataFrame:
@@ -176,3 +179,11 @@ def btc_beta_daily(spark: SparkSession, root: str, anchor: str = "BTC") -> DataF
         F.when(ok, F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))).alias("corr"),
         F.when(ok, F.col("cov") / F.col("vy")).alias("beta"),
     )
+
+
+def candle_volume(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Candles of the executed trades with volume, written as a day-partitioned table."""
+    path = table or run_folder(spark, "volume_candles")
+    found = volume_candles(valid_trades(read_table(spark, root, "coin_trades")))
+    overwrite_table(found, path, ["partition_key"], sort_cols=["base", "quote", "window_start"])
+    return read_back(found, path)

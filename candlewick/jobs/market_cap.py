@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import market_cap as M
 from candlewick.operators.band_join import band_join
 from candlewick.plans import inputs
-from candlewick.plans.tables import overwrite_table, read_slice, replace_partitions
+from candlewick.plans.tables import day_slice, overwrite_table, read_back, replace_days
 from candlewick.schemas import MARKET_CAP_COLUMNS
 from candlewick.session import run_folder
 from candlewick.sources.tables import read_table
@@ -30,8 +30,9 @@ def market_cap_refresh(spark: SparkSession, root: str, table: str | None = None)
     """Recompute totals of priced coin ticks and overwrite the day-partitioned table,
     rows ordered by instant within each day."""
     path = table or run_folder(spark, "market_cap")
-    overwrite_table(market_cap_of(spark, root), path, ["partition_key"], sort_cols=["cmp_last_updated"])
-    return spark.read.parquet(path).select(*MARKET_CAP_COLUMNS)
+    found = market_cap_of(spark, root)
+    overwrite_table(found, path, ["partition_key"], sort_cols=["cmp_last_updated"])
+    return read_back(found, path).select(*MARKET_CAP_COLUMNS)
 
 
 def market_cap_day_refresh(spark: SparkSession, root: str, first_day: str = "2026-03-03",
@@ -43,8 +44,8 @@ def market_cap_day_refresh(spark: SparkSession, root: str, first_day: str = "202
     tol = dt.timedelta(seconds=30)
     counted = counted_coin_ticks(spark, root, coin_range=(str(lo), str(hi)), fx_range=(str(lo - tol), str(hi + tol)))
     path = table or run_folder(spark, "market_cap")
-    replace_partitions(M.total_market_cap(counted), path, ["partition_key"], sort_cols=["cmp_last_updated"])
-    return read_slice(spark, path, first_day, last_day).select(*MARKET_CAP_COLUMNS)
+    table = replace_days(M.total_market_cap(counted), path, ["partition_key"], ["cmp_last_updated"], first_day, last_day)
+    return day_slice(table, first_day, last_day).select(*MARKET_CAP_COLUMNS)
 
 
 def market_cap_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

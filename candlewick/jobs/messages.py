@@ -10,6 +10,7 @@ from candlewick.operators import decode as D
 from candlewick.operators import encode as E
 from candlewick.plans import inputs
 from candlewick.schemas import COIN_FIELDS, FX_FIELDS
+from candlewick.plans.tables import read_back
 from candlewick.session import run_folder
 from candlewick.sources.tables import read_table
 
@@ -34,7 +35,7 @@ def message_rejects(spark: SparkSession, root: str, table: str | None = None) ->
                .unionByName(D.rejects_of(inputs.fx_messages(spark, root), "fx")))
     path = table or run_folder(spark, "quarantine")
     rejects.write.mode("overwrite").partitionBy("source").parquet(path)
-    return spark.read.parquet(path).select("source", "topic", "partition", "offset", "timestamp",
+    return read_back(rejects, path).select("source", "topic", "partition", "offset", "timestamp",
                                             "reason", "raw_value")
 
 
@@ -60,7 +61,7 @@ def coin_topic_maintenance(spark: SparkSession, root: str, as_of: str = "2026-03
     kept = K.compact_log(K.retain(read_table(spark, root, "coin_messages"), as_of))
     path = table or run_folder(spark, "coin_topic")
     kept.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_back(kept, path)
 
 
 def encode_coin_ticks(spark: SparkSession, root: str) -> DataFrame:

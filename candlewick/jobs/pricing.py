@@ -11,7 +11,7 @@ from candlewick.operators.asof import asof_join
 from candlewick.operators.band_join import band_join
 from candlewick.operators.pricing import cross_rate, cross_rate_float32 as float32_rate
 from candlewick.plans import inputs
-from candlewick.plans.tables import overwrite_table, read_slice
+from candlewick.plans.tables import day_slice, overwrite_table, read_back
 from candlewick.schemas import COIN_FIELDS, PRICED_COLUMNS
 from candlewick.session import run_folder
 from candlewick.sources.tables import read_table
@@ -71,5 +71,6 @@ def tick_table_slice(spark: SparkSession, root: str, first_day: str = "2026-03-0
     Only the folders of the requested days and coins are scanned.
     """
     path = table or run_folder(spark, "ticks")
-    overwrite_table(inputs.priced_ticks(spark, root), path, ["partition_key", "cmp_base"])
-    return read_slice(spark, path, first_day, last_day, coins).select(*PRICED_COLUMNS)
+    priced = inputs.priced_ticks(spark, root)
+    overwrite_table(priced, path, ["partition_key", "cmp_base"])
+    return day_slice(read_back(priced, path), first_day, last_day, coins).select(*PRICED_COLUMNS)

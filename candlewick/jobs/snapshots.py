@@ -16,17 +16,17 @@ COIN_TOPIC = "market.coins"
 
 def normalize_fx_markets(spark: SparkSession, root: str) -> DataFrame:
     """Every market of every usable FX snapshot as a typed FX tick at the fetch second."""
-    return S.fx_market_ticks(read_table(spark, root, "fx_snapshots", spread=True))
+    return S.fx_market_ticks(read_table(spark, root, "fx_snapshots"))
 
 
 def normalize_listings(spark: SparkSession, root: str) -> DataFrame:
     """Every listing and quote currency of every usable listing snapshot as a coin tick."""
-    return S.normalize_listings(read_table(spark, root, "listing_snapshots", spread=True))
+    return S.normalize_listings(read_table(spark, root, "listing_snapshots"))
 
 
 def fx_snapshot_publish(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """USDT/TMN tick messages from usable FX snapshots, published to the FX topic."""
-    msgs = S.fx_pair_messages(read_table(spark, root, "fx_snapshots", spread=True))
+    msgs = S.fx_pair_messages(read_table(spark, root, "fx_snapshots"))
     publish_messages(msgs, target or run_folder(spark, "fx_topic"), FX_TOPIC)
     return msgs
 
@@ -34,26 +34,31 @@ def fx_snapshot_publish(spark: SparkSession, root: str, target: str | None = Non
 def listing_snapshot_publish(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """USDT coin tick messages from the first two listings of usable listing
     snapshots, published to the coin topic."""
-    msgs = S.listing_messages(read_table(spark, root, "listing_snapshots", spread=True))
+    msgs = S.listing_messages(read_table(spark, root, "listing_snapshots"))
     publish_messages(msgs, target or run_folder(spark, "coin_topic"), COIN_TOPIC)
     return msgs
 
 
 def listing_market_cap_totals(spark: SparkSession, root: str) -> DataFrame:
     """Listing count, priced count and total USDT cap of each usable listing snapshot."""
-    return S.listing_totals(read_table(spark, root, "listing_snapshots", spread=True))
+    return S.listing_totals(read_table(spark, root, "listing_snapshots"))
 
 
 def coin_rank_history(spark: SparkSession, root: str) -> DataFrame:
     """Best and worst rank and appearance count per listed coin and day."""
-    return S.rank_history(read_table(spark, root, "listing_snapshots", spread=True))
+    return S.rank_history(read_table(spark, root, "listing_snapshots"))
 
 
 def snapshot_failure_report(spark: SparkSession, root: str) -> DataFrame:
     """Landed fetches per source and hour by outcome: usable, HTTP error, unusable body."""
-    return S.fetch_outcomes(read_table(spark, root, "listing_snapshots", spread=True), read_table(spark, root, "fx_snapshots", spread=True))
+    return S.fetch_outcomes(read_table(spark, root, "listing_snapshots"), read_table(spark, root, "fx_snapshots"))
 
 
 def fx_cross_rate_closure(spark: SparkSession, root: str) -> DataFrame:
     """Each asset of each usable FX snapshot priced in TMN via the shortest market chain."""
-    return cross_rate_closure(read_table(spark, root, "fx_snapshots", spread=True))
+    return cross_rate_closure(read_table(spark, root, "fx_snapshots"))
+
+
+def fx_spread_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Bid/ask spread of each FX market per hour: where it is wide, the TMN rate is least reliable."""
+    return S.fx_spreads(read_table(spark, root, "fx_snapshots"))

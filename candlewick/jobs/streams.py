@@ -16,7 +16,7 @@ from candlewick.operators import market_cap as M
 from candlewick.operators.decode import coin_ticks_of, fx_ticks_of, parse_coin_messages, rejects_of
 from candlewick.operators.pricing import price_ticks
 from candlewick.plans import inputs
-from candlewick.plans.tables import merge_into, overwrite_table, replace_partitions
+from candlewick.plans.tables import merge_into, overwrite_table, read_back, replace_days, table_exists
 from candlewick.schemas import CANDLE_COLUMNS, COIN_FIELDS, MARKET_CAP_COLUMNS, PRICED_TICK
 from candlewick.session import run_folder
 from candlewick.sources.tables import stream_table
@@ -128,26 +128,32 @@ def stream_listing_publish(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{out}/topic").drop("topic")
 
 
-def refresh_from_tick_table(spark: SparkSession, ticks: DataFrame, out: str) -> tuple[str, str]:
-    """Overwrite the candle and market-cap tables from a tick table; returns their paths."""
-    candles_path, cap_path = f"{out}/candles", f"{out}/market_cap"
-    overwrite_table(C.candles(ticks), candles_path, ["partition_key"], sort_cols=["base", "quote", "window_start"])
-    overwrite_table(M.total_market_cap(ticks), cap_path, ["partition_key"], sort_cols=["cmp_last_updated"])
-    return candles_path, cap_path
+def refresh_from_tick_table(spark: SparkSession, ticks: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Overwrite the candle and market-cap tables from a tick table; returns both tables."""
+    candles, caps = C.candles(ticks), M.total_market_cap(ticks)
+    overwrite_table(candles, f"{out}/candles", ["partition_key"], sort_cols=["base", "quote", "window_start"])
+    overwrite_table(caps, f"{out}/market_cap", ["partition_key"], sort_cols=["cmp_last_updated"])
+    return read_back(candles, f"{out}/candles"), read_back(caps, f"{out}/market_cap")
+
+
+def market_tables_from_streams(spark: SparkSession, coin_messages: DataFrame, fx_messages: DataFrame,
+                               out: str) -> tuple[DataFrame, DataFrame]:
+    """The whole path from two message streams, such as Kafka topics, to tables under ``out``:
+    ticks, quarantine, candles and market_cap. Returns the last two. Calling it again resumes."""
+    run_tick_stream(coin_messages, fx_messages, out)
+    return refresh_from_tick_table(spark, read_tick_table(spark, TickStreamPaths(out).ticks), out)
 
 
 def end_to_end_candles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the logs into the tick table, then refresh candles and market cap from it."""
-    out = ingest(spark, root, out)
-    candles_path, _ = refresh_from_tick_table(spark, read_tick_table(spark, TickStreamPaths(out).ticks), out)
-    return spark.read.parquet(candles_path).select(*CANDLE_COLUMNS)
+    return market_tables_from_streams(spark, stream_table(spark, root, "coin_messages"), stream_table(spark, root, "fx_messages"),
+                                      out or run_folder(spark, "end_to_end"))[0].select(*CANDLE_COLUMNS)
 
 
 def end_to_end_market_cap(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the logs into the tick table, then refresh candles and market cap; returns the totals."""
-    out = ingest(spark, root, out)
-    _, cap_path = refresh_from_tick_table(spark, read_tick_table(spark, TickStreamPaths(out).ticks), out)
-    return spark.read.parquet(cap_path).select(*MARKET_CAP_COLUMNS)
+    return market_tables_from_streams(spark, stream_table(spark, root, "coin_messages"), stream_table(spark, root, "fx_messages"),
+                                      out or run_folder(spark, "end_to_end"))[1].select(*MARKET_CAP_COLUMNS)
 
 
 def corrected_pairs(spark: SparkSession, root: str, latest: bool = True) -> DataFrame:
@@ -165,26 +171,27 @@ def tick_batch_backfill(spark: SparkSession, root: str, table: str | None = None
                         quarantine: str | None = None) -> DataFrame:
     """Rebuild the tick table in batch from the full logs, corrections winning.
 
-    Rejected messages are quarantined; only the (day, coin) partitions the
-    rebuild produces are replaced. The target is a batch table, separate from
+    Rejected messages are quarantined; the days that the rebuild produces are
+    replaced as a whole. The target is a batch table, separate from
     a streaming sink's folder, whose log is left untouched.
     """
     path = table or run_folder(spark, "ticks_batch")
     rejects = (rejects_of(inputs.coin_messages(spark, root), "coin")
                .unionByName(rejects_of(inputs.fx_messages(spark, root), "fx")))
     rejects.write.mode("overwrite").partitionBy("source").parquet(quarantine or run_folder(spark, "quarantine"))
-    replace_partitions(corrected_pairs(spark, root, latest=True), path, ["partition_key", "cmp_base"])
+    replace_days(corrected_pairs(spark, root, latest=True), path, ["partition_key", "cmp_base"])
     return read_tick_table(spark, path)
 
 
 def tick_table_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge corrected pairs into a tick table holding first-seen prices.
+    """Merge corrected pairs into a tick table; without one, the table starts from first-seen prices.
 
     Matching keys take the corrected values, new keys are inserted, nothing is
     deleted, and only partitions holding a changed row are rewritten.
     """
     path = table or run_folder(spark, "ticks_upsert")
-    overwrite_table(corrected_pairs(spark, root, latest=False), path, ["partition_key", "cmp_base"])
+    if not table_exists(spark, path):
+        overwrite_table(corrected_pairs(spark, root, latest=False), path, ["partition_key", "cmp_base"])
     merge_into(spark, path, corrected_pairs(spark, root, latest=True), TICK_TABLE_KEY,
                ["partition_key", "cmp_base"], schema=PRICED_TICK)
     return read_tick_table(spark, path)

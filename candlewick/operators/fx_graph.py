@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import decimal_text
+from candlewick.functions.numeric import decimal_double
 from candlewick.schemas import FX_BODY
 
 
@@ -30,9 +30,9 @@ def market_edges(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     symbols = F.from_json("body", FX_BODY)["result"]["symbols"]
     markets = (usable.select("sid", F.explode(symbols).alias("k", "m"))
                .select("sid", F.col("m.symbol").alias("symbol"), F.col("m.baseAsset").alias("b"),
-                       F.col("m.quoteAsset").alias("q"), decimal_text(F.col("m.stats.lastPrice")).alias("p"))
+                       F.col("m.quoteAsset").alias("q"), decimal_double(F.col("m.stats.lastPrice")).alias("p"))
                .where(F.col("b").isNotNull() & F.col("q").isNotNull() & (F.col("p") > 0)))
-    rate = F.col("p").cast("double")
+    rate = F.col("p")
     both = (markets.select("sid", "symbol", F.col("b").alias("src"), F.col("q").alias("dst"), rate.alias("rate"))
             .unionByName(markets.select("sid", "symbol", F.col("q").alias("src"), F.col("b").alias("dst"),
                                         (F.lit(1.0) / rate).alias("rate"))))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import decimal_text, round_half_away
+from candlewick.functions.numeric import decimal_double, decimal_text, round_half_away
+from candlewick.functions.text import json_text
 from candlewick.functions.time import parse_instant
 from candlewick.operators.encode import coin_message_columns, fx_message_columns
 from candlewick.schemas import COIN_FIELDS, FX_BODY, FX_FIELDS, LISTINGS_BODY
@@ -39,7 +40,7 @@ def normalize_listings(snapshots: DataFrame) -> DataFrame:
     quotes = listings.select("fetched_at", (F.col("pos") + 1).cast("int").alias("position"),
                              F.col("l.symbol").alias("cmp_base"), F.explode("l.quote").alias("cmp_quote", "q"))
     ts = parse_instant(F.col("q.last_updated"))
-    return (quotes.where(F.col("q.price").isNotNull() & F.col("q.market_cap").isNotNull() & ts.isNotNull())
+    return (quotes.where(F.col("cmp_base").isNotNull() & F.col("q.price").isNotNull() & F.col("q.market_cap").isNotNull() & ts.isNotNull())
             .select("fetched_at", "position", F.concat("cmp_base", "cmp_quote").alias("cmp_symbol"),
                     "cmp_base", "cmp_quote", F.col("q.price").alias("cmp_price"),
                     F.col("q.market_cap").alias("cmp_market_cap"), ts.alias("cmp_last_updated")))
@@ -50,7 +51,7 @@ def listing_ticks(snapshots: DataFrame, top: int = 2, quote: str = "USDT") -> Da
     firsts = listing_bodies(snapshots).select(F.explode(F.slice("data", 1, top)).alias("l"))
     q = F.col("l.quote")[quote]
     ts = parse_instant(q["last_updated"])
-    return (firsts.where(q["price"].isNotNull() & q["market_cap"].isNotNull() & ts.isNotNull())
+    return (firsts.where(F.col("l.symbol").isNotNull() & q["price"].isNotNull() & q["market_cap"].isNotNull() & ts.isNotNull())
             .select(F.concat(F.col("l.symbol"), F.lit(quote)).alias("cmp_symbol"),
                     F.col("l.symbol").alias("cmp_base"), F.lit(quote).alias("cmp_quote"),
                     q["price"].alias("cmp_price"), q["market_cap"].alias("cmp_market_cap"),
@@ -94,6 +95,20 @@ def fx_pair_messages(snapshots: DataFrame, market: str = "USDTTMN") -> DataFrame
     return ticks.select(*FX_FIELDS, *fx_message_columns(ticks))
 
 
+def fx_spreads(snapshots: DataFrame) -> DataFrame:
+    """Bid/ask spread, relative to the middle price, per FX market and hour of the fetch."""
+    market = "struct<symbol:variant,stats:struct<bidPrice:variant,askPrice:variant>>"
+    symbols = F.from_json("body", f"struct<result:struct<symbols:map<string,{market}>>>")["result"]["symbols"]
+    quotes = (snapshots.where(F.col("status") == 200).select("fetched_at", F.explode(symbols).alias("k", "m"))
+              .select(json_text("m.symbol").alias("wallex_symbol"), F.date_trunc("hour", "fetched_at").alias("hour"),
+                      decimal_double(json_text("m.stats.bidPrice")).alias("bid"),
+                      decimal_double(json_text("m.stats.askPrice")).alias("ask"))
+              .where(F.col("wallex_symbol").isNotNull() & (F.col("bid") > 0) & (F.col("ask") > 0)))
+    spread = (F.col("ask") - F.col("bid")) / ((F.col("ask") + F.col("bid")) / 2)
+    return quotes.groupBy("wallex_symbol", "hour").agg(
+        F.count("*").alias("n_quotes"), F.avg(spread).alias("avg_spread"), F.max(spread).alias("max_spread"))
+
+
 def listing_totals(snapshots: DataFrame) -> DataFrame:
     """Listing count, priced count and total USDT cap of each usable listing snapshot."""
     caps = F.filter(F.transform("data", lambda x: x["quote"]["USDT"]["market_cap"]), lambda c: c.isNotNull())

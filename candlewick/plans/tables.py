@@ -37,27 +37,60 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     overwrite_table(df, path, partition_cols, sort_cols, dynamic=True)
 
 
-def read_slice(spark: SparkSession, path: str, first_day: str | None = None, last_day: str | None = None,
-               coins: Sequence[str] | None = None, day_col: str = "partition_key",
-               coin_col: str = "cmp_base") -> DataFrame:
-    """Read a day range and coin list of a (day, coin)-partitioned table.
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``df``. A table without rows has no files to tell them."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def replace_days(df: DataFrame, path: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = (),
+                 first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Make the rows of whole days exactly those of ``df``; all other days stay.
+
+    The first partition column is the day. The days are those from ``first_day`` to
+    ``last_day`` if given, else those of ``df``. A day that held a partition which
+    ``df`` no longer has is overwritten as a whole. Returns the table.
+    """
+    spark = df.sparkSession
+    day = partition_cols[0]
+    staged = run_folder(spark, "replace-staged")
+    df.write.parquet(staged)
+    rows = read_back(df, staged)
+    parts = rows.select(*partition_cols).distinct()
+    stale: list = []
+    if table_exists(spark, path):
+        old = read_back(df, path).select(*partition_cols).distinct()
+        if first_day is not None and last_day is not None:
+            old = old.where(F.col(day).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+        else:
+            old = old.join(parts.select(day).distinct(), day, "left_semi")
+        stale = [r[0] for r in old.join(parts, list(partition_cols), "left_anti").select(day).distinct().collect()]
+    replace_partitions(rows, path, partition_cols, sort_cols)
+    for value in stale:
+        own = rows.where(F.col(day) == F.lit(value)).drop(day)
+        (own.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*partition_cols[1:]).parquet(f"{path}/{day}={value}"))
+    return read_back(df, path)
+
+
+def day_slice(table: DataFrame, first_day: str | None = None, last_day: str | None = None,
+              coins: Sequence[str] | None = None, day_col: str = "partition_key", coin_col: str = "cmp_base") -> DataFrame:
+    """A day range and coin list of a (day, coin)-partitioned table.
 
     The filters are on partition columns, so only matching folders are listed
     and scanned (they show as PartitionFilters in the plan).
     """
-    df = spark.read.parquet(path)
     if first_day is not None:
-        df = df.where(F.col(day_col) >= F.lit(first_day).cast("date"))
+        table = table.where(F.col(day_col) >= F.lit(first_day).cast("date"))
     if last_day is not None:
-        df = df.where(F.col(day_col) <= F.lit(last_day).cast("date"))
+        table = table.where(F.col(day_col) <= F.lit(last_day).cast("date"))
     if coins is not None:
-        df = df.where(F.col(coin_col).isin(list(coins)))
-    return df
+        table = table.where(F.col(coin_col).isin(list(coins)))
+    return table
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema("x int").parquet(path)  # a table without rows exists too
     except AnalysisException:
         return False
     return True
@@ -75,16 +108,21 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequenc
     lineage and avoids reading and overwriting the same files in one job.
     Returns the changed rows.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    existing = reader.parquet(path)
-    schema = existing.schema
-    cols = existing.columns
-    updates = updates.select(*cols)
+    schema = schema if schema is not None else updates.schema
+    cols = schema.fieldNames()
+    staged_updates = run_folder(spark, "merge-updates")
+    updates.select(*cols).write.parquet(staged_updates)
+    updates = spark.read.schema(schema).parquet(staged_updates).select(*cols)
+    existing = spark.read.schema(schema).parquet(path).select(*cols)
+    # Only the days between the first and the last update are read.
+    day = partition_cols[0]
+    low, high = updates.agg(F.min(day), F.max(day)).first()
+    existing = existing.where(F.col(day).between(F.lit(low), F.lit(high)))
     same_row = [updates[c].eqNullSafe(existing[c]) for c in cols]
     changed = updates.join(existing, same_row, "left_anti")
     staged_changes = run_folder(spark, "merge-changes")
     changed.write.parquet(staged_changes)
-    changed = spark.read.parquet(staged_changes)
+    changed = spark.read.schema(schema).parquet(staged_changes).select(*cols)
     touched = changed.select(*partition_cols).distinct()
     old = existing.join(touched, list(partition_cols), "left_semi")
     kept = old.join(changed.select(*keys), list(keys), "left_anti")

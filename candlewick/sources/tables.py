@@ -11,23 +11,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False,
-               spread_by: tuple[str, ...] = ()) -> DataFrame:
-    """Batch scan of one table; column pruning and filters reach the Parquet reader.
-
-    With ``spread``, a scan that yields fewer partitions than the cluster has
-    cores (a small table in one row group) is redistributed - by a hash of
-    ``spread_by`` when given (cheaper than round-robin, which sorts first) - so
-    per-row work such as JSON parsing runs on every core. A large table
-    already scans in many splits and is left as it is.
-    """
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch scan of one table; column pruning and filters reach the Parquet reader."""
     prepare(spark)
-    df = spark.read.parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, *spread_by) if spread_by else df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
@@ -36,8 +23,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
     The schema is taken once from the existing files (a streaming file source
     never infers per batch). ``path`` may name a landing folder that later
-    receives more files; otherwise the table's own folder is watched, limited
-    to this table's files.
+    receives more files; otherwise the table itself is watched.
     """
     prepare(spark)
     src = table_path(root, name)
@@ -45,6 +31,5 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path is not None:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    # As a pattern, the path may lead to a single file as well as to a folder of parts.
+    return reader.parquet(path or f"{root.rstrip('/')}/{name}.{{parquet}}")

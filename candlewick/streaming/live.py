@@ -37,17 +37,18 @@ def stage_batch(batch: DataFrame, batch_id: int) -> DataFrame:
 def upsert_rows(rows: DataFrame, path: str, keys: Sequence[str], partition_cols: Sequence[str]) -> None:
     spark = rows.sparkSession
     if not table_exists(spark, path):
-        rows.write.partitionBy(*partition_cols).parquet(path)
+        # A replay replaces what a failed first attempt left.
+        rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
         return
-    merge_into(spark, path, rows, keys, partition_cols)
+    if not rows.isEmpty():
+        merge_into(spark, path, rows, keys, partition_cols)
 
 
 def upsert_sink(path: str, keys: Sequence[str], partition_cols: Sequence[str]):
     """A ``foreachBatch`` function merging each batch into the table at ``path``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = stage_batch(batch, batch_id)
-        if not rows.isEmpty():
-            upsert_rows(rows, path, keys, partition_cols)
+        upsert_rows(rows, path, keys, partition_cols)
     return sink
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "candlewick" / "jobs" / "sql"
-TABLES = ["coin_messages", "fx_messages", "coin_ticks", "fx_ticks", "listing_snapshots", "fx_snapshots", "events"]
+TABLES = ["coin_messages", "fx_messages", "coin_ticks", "fx_ticks", "coin_trades", "listing_snapshots", "fx_snapshots", "events"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,8 +1,8 @@
 """Simple statistical models over candles and ticks, fitted and applied in Spark.
 
 * ``candle_close_forecast``: the next 10-minute close of each coin from its
-  recent candles - the last close carried forward with the mean log return
-  of the last few candles as drift.
+  recent candles. A close away from the mean of the last few tends to move back;
+  how far is learnt from the earlier part of the candles.
 * ``tick_anomaly_model``: each coin's normal tick-to-tick log-return spread
   (median and median absolute deviation, from approximate percentiles over a
   training period) is learned, and later ticks are scored against it; stale
@@ -12,30 +12,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.jobs.candles import candle_returns_of, candles_of
 from candlewick.jobs.quality import coin_price_series
 from candlewick.operators.series import previous_value
+from candlewick.plans.tables import read_back
+from candlewick.session import run_folder
 
 MAD_TO_SIGMA = 1.4826
 
 
+# Rules tried: how far a close must lie from the recent mean, in logs, and the share of the way that it
+# moves back. The first one repeats the last close.
+PULLS = [(0.0, 0.0), *((far, share) for far in (0.0, 0.005, 0.01, 0.02, 0.05) for share in (0.1, 0.25, 0.5, 0.75, 1.0, 1.2))]
+
+
+def expected_move(far: float, share: float) -> Column:
+    return F.when(F.abs("away") >= far, -share * F.col("away")).otherwise(F.lit(0.0))
+
+
+def time_split(df: DataFrame, time_col: str, share: float = 0.7):
+    """The time before which ``share`` of the table's time range lies; null for an empty table."""
+    at = F.unix_micros(F.min(time_col)) + (F.unix_micros(F.max(time_col)) - F.unix_micros(F.min(time_col))) * share
+    return df.agg(F.timestamp_micros(at.cast("long"))).first()[0]
+
+
 def forecast_next_close(candles: DataFrame, history: int = 6) -> DataFrame:
     """Per candle: the forecast of the next window's close and, when it exists,
-    the actual next close and both the model's and the naive error."""
+    the actual next close and both the model's and the naive error.
+
+    The rule with the least relative error over the first 70 % of the time range is
+    taken; later candles are forecast without having been learnt from.
+    """
     r = candle_returns_of(candles)
     w = Window.partitionBy("base", "quote").orderBy("window_start")
     recent = w.rowsBetween(-(history - 1), 0)
-    drift = F.avg("log_return").over(recent)
+    r = r.withColumn("away", F.log("close_price") - F.avg(F.log("close_price")).over(recent))
     nxt = previous_value(r, ["base", "quote"], "window_start", ["window_start", "close_price"],
                          segment_minutes=1440, direction="next")
+    move = F.when(F.col("next_window_start") == F.col("window_start") + F.expr("INTERVAL 10 MINUTES"),
+                  F.log(F.col("next_close_price") / F.col("close_price")))
+    early = nxt.where(F.col("next_window_start") < F.lit(time_split(candles, "window_start")))
+    errors = early.agg(*(F.avg(F.abs(F.exp(expected_move(*rule) - move) - 1)) for rule in PULLS)).first()
+    rule = min((e, i) for i, e in enumerate(errors))[1] if errors[0] is not None else 0
     step = F.expr("INTERVAL 10 MINUTES")
     out = nxt.select(
         "base", "quote", "window_start", (F.col("window_start") + step).alias("target_window_start"),
         "close_price", F.count("log_return").over(recent).alias("n_returns"),
-        (F.col("close_price") * F.exp(F.coalesce(drift, F.lit(0.0)))).alias("forecast_close"),
+        (F.col("close_price") * F.exp(expected_move(*PULLS[rule]))).alias("forecast_close"),
         F.when(F.col("next_window_start") == F.col("window_start") + step,
                F.col("next_close_price")).alias("actual_close"))
     return out.withColumn("abs_error", F.abs(F.col("forecast_close") - F.col("actual_close"))).withColumn(
@@ -44,7 +70,10 @@ def forecast_next_close(candles: DataFrame, history: int = 6) -> DataFrame:
 
 def candle_close_forecast(spark: SparkSession, root: str, history: int = 6) -> DataFrame:
     """Each coin's next 10-minute close forecast from its last ``history`` candles, with the error where known."""
-    return forecast_next_close(candles_of(spark, root), history)
+    path = run_folder(spark, "forecast_candles")
+    found = candles_of(spark, root)
+    found.write.parquet(path)
+    return forecast_next_close(read_back(found, path), history)
 
 
 def tick_log_returns(series: DataFrame) -> DataFrame:
@@ -82,11 +111,13 @@ def score_ticks(returns: DataFrame, model: DataFrame, threshold: float = 8.0) ->
                          z.alias("score"), label.alias("anomaly"))
 
 
-def tick_anomaly_model(spark: SparkSession, root: str, split: str = "2026-03-06 00:00:00",
+def tick_anomaly_model(spark: SparkSession, root: str, split: str | None = None,
                        threshold: float = 8.0) -> DataFrame:
-    """Fit on ticks before ``split``, score the ticks from ``split`` on; flagged ticks only."""
-    returns = tick_log_returns(coin_price_series(spark, root))
-    at = F.lit(split).cast("timestamp")
+    """Fit on ticks before ``split``, score the ticks from ``split`` on; flagged ticks only.
+    Without ``split``, the first 70 % of the time range are learnt from."""
+    series = coin_price_series(spark, root)
+    returns = tick_log_returns(series)
+    at = F.lit(split or time_split(series, "cmp_last_updated")).cast("timestamp")
     model = fit_return_model(returns.where(F.col("cmp_last_updated") < at))
     scored = score_ticks(returns.where(F.col("cmp_last_updated") >= at), model, threshold)
     return scored.where(F.col("anomaly").isNotNull())

@@ -5,6 +5,7 @@ import datetime as dt
 import itertools
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,22 +14,24 @@ from candlewick.jobs.models import fit_return_model, forecast_next_close, score_
 from candlewick.operators.fx_graph import cross_rate_closure
 
 
-def test_forecast_matches_brute_force(spark):
-    start = dt.datetime(2026, 3, 1)
-    closes = [100.0, 101.0, 99.0, 102.0, 104.0, 103.0, 105.0, 107.0, 106.0]
-    rows = [("A", "TMN", start + dt.timedelta(minutes=10 * i), c, c) for i, c in enumerate(closes) if i != 4]
+def test_forecast_beats_the_last_close_on_later_candles(spark):
+    # Made-up closes: a slow walk, in which every seventh close is off and the next one is back.
+    start, rng = dt.datetime(2026, 3, 1), random.Random(1)
+    price, rows = 100.0, []
+    for i in range(400):
+        price *= math.exp(rng.gauss(0, 0.001))
+        close = price * (1.1 if i % 7 == 3 else 1)
+        if i != 50:
+            rows.append(("A", "TMN", start + dt.timedelta(minutes=10 * i), close, close))
     candles = spark.createDataFrame(rows, "base string, quote string, window_start timestamp, open_price double, "
                                           "close_price double")
-    got = {r.window_start: r for r in forecast_next_close(candles, history=3).collect()}
-    kept = [(t, c) for _, _, t, _, c in rows]
-    rets = [None] + [math.log(kept[i][1] / kept[i - 1][1]) for i in range(1, len(kept))]
-    for i, (t, c) in enumerate(kept):
-        window = [r for r in rets[max(0, i - 2):i + 1] if r is not None]
-        drift = sum(window) / len(window) if window else 0.0
-        assert got[t].forecast_close == pytest.approx(c * math.exp(drift))
-        nxt = kept[i + 1] if i + 1 < len(kept) else None
-        expect = nxt[1] if nxt and nxt[0] == t + dt.timedelta(minutes=10) else None
-        assert got[t].actual_close == expect
+    got = {r.window_start: r for r in forecast_next_close(candles).collect()}
+    closes = {t: c for _, _, t, _, c in rows}
+    step = dt.timedelta(minutes=10)
+    assert len(got) == len(rows) and got[max(closes)].actual_close is None and got[max(closes)].forecast_close > 0
+    assert all(r.actual_close == closes.get(t + step) for t, r in got.items())
+    late = [r for t, r in got.items() if t > start + 300 * step and r.actual_close]
+    assert sum(r.abs_error for r in late) < 0.8 * sum(r.naive_abs_error for r in late)
 
 
 def test_anomaly_labels_injected_cases(spark):

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
-from candlewick.operators.series import previous_value
 from candlewick.operators.trades import valid_trades, volume_candles
 from candlewick.plans.inputs import priced_ticks
 from candlewick.plans.tables import day_slice, overwrite_table, read_back, replace_days
@@ -89,15 +88,15 @@ def window_assign(spark: SparkSession, root: str) -> DataFrame:
     return C.window_assign(priced_ticks(spark, root))
 
 
-def candle_returns_of(candles: DataFrame) -> DataFrame:
-    """Intra-window return and log return from the previous candle's close.
+def series() -> WindowSpec:
+    """The candles of one coin in order: at most 144 a day, however many ticks they come from."""
+    return Window.partitionBy("base", "quote").orderBy("window_start")
 
-    The previous candle is looked up with a segmented window (see
-    ``operators.series``), so one coin's long history is not sorted in one task.
-    """
-    with_prev = previous_value(candles, ["base", "quote"], "window_start", ["close_price"], segment_minutes=1440)
-    prev = F.col("prev_close_price")
-    return with_prev.select(
+
+def candle_returns_of(candles: DataFrame) -> DataFrame:
+    """Intra-window return and log return from the previous candle's close."""
+    prev = F.lag("close_price").over(series())
+    return candles.select(
         "base", "quote", "window_start", "open_price", "close_price",
         (F.col("close_price") / F.col("open_price") - 1).alias("window_return"),
         prev.alias("prev_close"),
@@ -131,12 +130,9 @@ def candle_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """A gap-free 10-minute series per coin and quote.
 
     Each candle is expanded into itself plus the empty windows up to the next
-    candle, carrying its close; the expansion is per row (a sequence of window
-    starts), so no series is gathered into one task.
+    candle, carrying its close.
     """
-    c = candles_of(spark, root)
-    nxt = previous_value(c, ["base", "quote"], "window_start", ["window_start"], segment_minutes=1440,
-                         direction="next")
+    nxt = candles_of(spark, root).withColumn("next_window_start", F.lead("window_start").over(series()))
     step = F.expr("INTERVAL 10 MINUTES")
     upto = F.coalesce(F.col("next_window_start") - step, F.col("window_start"))
     filled = nxt.select("base", "quote", "open_price", "close_price", "max_price", "min_price", "avg_price",

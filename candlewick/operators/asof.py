@@ -1,11 +1,10 @@
 """As-of join: the latest FX tick at or before each coin tick, within a lookback.
 
-Candidates come from an equi-join on (currency, time bucket) with buckets as
-wide as the lookback: a coin tick has one bucket and an FX tick is exploded
-into the buckets its validity span [fx_time, fx_time + lookback] touches. The
-candidates of one coin tick are produced together inside one task and reduced
-there by the partial ``max_by`` aggregation, so only about one row per coin
-tick and quote reaches the shuffle, whatever the FX density.
+Every FX tick gets the span in which it is the latest one: from its own time to
+the next tick of its pair, or to the end of the lookback. A coin tick lies in at
+most one such span per FX quote, so the join makes no more rows than it returns,
+whatever the FX density. Both sides join on the currency and a one-minute bucket,
+into which the spans are exploded; this also spreads the one busy currency.
 """
 
 from __future__ import annotations
@@ -13,25 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.series import previous_value
 from candlewick.schemas import COIN_FIELDS
 
+BUCKET = 60_000_000  # microseconds
+
+
+def valid_spans(fx: DataFrame, lookback_minutes: int) -> DataFrame:
+    """FX ticks with the last microsecond at which each is the one to use; of equal times the highest price."""
+    pair = ["wallex_base", "wallex_quote"]
+    one = fx.groupBy(*pair, "wallex_last_updated").agg(F.max("wallex_price").alias("wallex_price"))
+    spans = previous_value(one, pair, "wallex_last_updated", ["wallex_last_updated"], segment_minutes=1440, direction="next")
+    oldest = F.unix_micros("wallex_last_updated") + lookback_minutes * 60_000_000
+    return spans.withColumn("_until", F.least(oldest, F.unix_micros("next_wallex_last_updated") - 1))
+
 
 def asof_join(coin: DataFrame, fx: DataFrame, lookback_minutes: int = 10) -> DataFrame:
-    width = lookback_minutes * 60 * 1_000_000
-    c = coin.withColumn("_b", F.floor(F.unix_micros("cmp_last_updated") / width))
-    us = F.unix_micros("wallex_last_updated")
-    f = fx.withColumn("_fb", F.explode(F.sequence(F.floor(us / width), F.floor((us + width) / width))))
-    look = F.expr(f"INTERVAL {lookback_minutes} MINUTES")
-    cond = ((c["cmp_quote"] == f["wallex_base"]) & (c["_b"] == f["_fb"])
-            & (f["wallex_last_updated"] <= c["cmp_last_updated"])
-            & (c["cmp_last_updated"] - look <= f["wallex_last_updated"]))
-    cand = c.join(f, cond)
-    best = (cand.groupBy(*COIN_FIELDS, "wallex_quote")
-            .agg(F.max(F.struct("wallex_last_updated", "wallex_price")).alias("_fx")))
-    return best.select(
+    """Each distinct coin tick with the FX rate that held at its time, per FX quote."""
+    at, since = F.unix_micros("cmp_last_updated"), F.unix_micros("wallex_last_updated")
+    ticks = coin.select(*COIN_FIELDS).withColumn("_bucket", F.floor(at / BUCKET))
+    spans = valid_spans(fx, lookback_minutes).withColumn(
+        "_bucket", F.explode(F.sequence(F.floor(since / BUCKET), F.floor(F.col("_until") / BUCKET))))
+    held = ((ticks["cmp_quote"] == spans["wallex_base"]) & (ticks["_bucket"] == spans["_bucket"])
+            & at.between(since, F.col("_until")))
+    return ticks.join(spans, held).select(
         "cmp_base", "cmp_quote", "cmp_price", "cmp_market_cap", "cmp_last_updated", "wallex_quote",
-        F.col("_fx.wallex_price").alias("wallex_price"),
-        F.col("_fx.wallex_last_updated").alias("wallex_last_updated"),
-        (F.col("cmp_price") * F.col("_fx.wallex_price")).alias("base_price"),
-        ((F.unix_micros("cmp_last_updated") - F.unix_micros("_fx.wallex_last_updated")) / 1e6).alias("lag_seconds"),
-    )
+        "wallex_price", "wallex_last_updated", (F.col("cmp_price") * F.col("wallex_price")).alias("base_price"),
+        ((at - since) / 1e6).alias("lag_seconds"))

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.jobs.models import fit_return_model, forecast_next_close, score_ticks, tick_log_returns
+from candlewick.jobs.models import candle_close_forecast, fit_return_model, forecast_next_close, score_ticks, tick_log_returns
 from candlewick.operators.fx_graph import cross_rate_closure
 
 
@@ -22,11 +22,11 @@ def test_forecast_beats_the_last_close_on_later_candles(spark):
         price *= math.exp(rng.gauss(0, 0.001))
         close = price * (1.1 if i % 7 == 3 else 1)
         if i != 50:
-            rows.append(("A", "TMN", start + dt.timedelta(minutes=10 * i), close, close))
+            rows.append(("A", "TMN", start + dt.timedelta(minutes=10 * i), close, close, close))
     candles = spark.createDataFrame(rows, "base string, quote string, window_start timestamp, open_price double, "
-                                          "close_price double")
+                                          "close_price double, avg_price double")
     got = {r.window_start: r for r in forecast_next_close(candles).collect()}
-    closes = {t: c for _, _, t, _, c in rows}
+    closes = {t: c for _, _, t, _, c, _ in rows}
     step = dt.timedelta(minutes=10)
     assert len(got) == len(rows) and got[max(closes)].actual_close is None and got[max(closes)].forecast_close > 0
     assert all(r.actual_close == closes.get(t + step) for t, r in got.items())
@@ -34,6 +34,12 @@ def test_forecast_beats_the_last_close_on_later_candles(spark):
     assert sum(r.abs_error for r in late) < 0.8 * sum(r.naive_abs_error for r in late)
 
 
+def test_forecast_beats_the_last_close_on_market_candles(spark, data_dir):
+    late = candle_close_forecast(spark, f"{data_dir}/sf0.01").where("actual_close > 0 AND window_start >= '2026-03-06'")
+    error = late.agg(F.avg(F.col("abs_error") / F.col("actual_close")), F.avg(F.col("naive_abs_error") / F.col("actual_close"))).first()
+    assert error[0] < error[1]
+
+
 def test_anomaly_labels_injected_cases(spark):
     start = dt.datetime(2026, 3, 1)
     prices = [100 * (1 + 0.001 * ((i * 7) % 5 - 2)) for i in range(300)]

@@ -32,6 +32,7 @@ from candlewick.streaming.ticks import (
 )
 
 POSITION = ["partition", "offset"]
+LATEST_COLUMNS = ["cmp_base", "cmp_quote", "cmp_price", "cmp_market_cap", "cmp_last_updated"]
 TICK_TABLE_KEY = ["cmp_base", "cmp_quote", "cmp_last_updated", "wallex_quote", "wallex_last_updated"]
 
 
@@ -101,8 +102,7 @@ def stream_latest_price(spark: SparkSession, root: str, out: str | None = None)
     out = out or run_folder(spark, "stream_latest")
     ticks = coin_ticks_of(parse_coin_messages(stream_table(spark, root, "coin_messages")))
     live.live_latest_price(ticks, f"{out}/latest", f"{out}/_checkpoints/latest")
-    return spark.read.parquet(f"{out}/latest").select("cmp_base", "cmp_quote", "cmp_price", "cmp_market_cap",
-                                                      "cmp_last_updated")
+    return live.read_latest(spark, f"{out}/latest").select(*LATEST_COLUMNS)
 
 
 def stream_decode_validate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -201,9 +201,8 @@ def latest_price_upsert(spark: SparkSession, root: str, table: str | None = None
     """Upsert valid coin ticks into a latest-price table keyed by coin and quote."""
     path = table or run_folder(spark, "latest_price")
     ticks = (inputs.coin_ticks(spark, root, dedupe=False)
-             .select("cmp_base", "cmp_quote", "cmp_price", "cmp_market_cap", "cmp_last_updated"))
+             .select(*LATEST_COLUMNS))
     live.upsert_latest(spark, path, ticks, ["cmp_base", "cmp_quote"],
                        ["cmp_last_updated", "cmp_price", "cmp_market_cap"])
-    return spark.read.parquet(path).select("cmp_base", "cmp_quote", "cmp_price", "cmp_market_cap",
-                                           "cmp_last_updated")
+    return live.read_latest(spark, path).select(*LATEST_COLUMNS)
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from candlewick.functions.time import utc_date
 from candlewick.operators.compaction import keep_latest
 from candlewick.plans.tables import merge_into, table_exists
-from candlewick.schemas import CANDLE_COLUMNS
 from candlewick.session import run_folder
 from candlewick.streaming.runner import RunReport, run_available
 
@@ -123,26 +122,37 @@ def live_latest_price(ticks: DataFrame, path: str, checkpoint: str) -> RunReport
     return run_available(writer, "live_latest_price")
 
 
+def complete_version(spark: SparkSession, path: str) -> int:
+    """The newest version of which all rows are there; -1 if there is none."""
+    versions = spark.read.parquet(path).groupBy("version").agg(F.count("*").alias("n"), F.max("version_rows").alias("all"))
+    return versions.where("n = all").agg(F.coalesce(F.max("version"), F.lit(-1))).first()[0]
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a latest-value table; see :func:`upsert_latest`."""
+    newest = F.col("version") == complete_version(spark, path)
+    return spark.read.parquet(path).where(newest).drop("version", "version_rows", "slot")
+
+
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                   order: Sequence[str]) -> None:
     """Merge rows into a keyed latest-value table; an older row never replaces a newer one.
 
-    The table holds one row per key (per instrument), so it is rewritten
-    whole: existing rows and updates are reduced to the latest per key,
-    staged under the shared folder, then swapped in.
+    The table holds one row per key (per instrument), so each merge writes it whole, as
+    a new version. Versions take turns in two folders, and every row tells how many rows
+    its version has: while one is being written, or after that failed, the other is read.
     """
+    version = 0
+    both = updates
     if table_exists(spark, path):
-        both = spark.read.parquet(path).unionByName(updates.select(*spark.read.parquet(path).columns))
-    else:
-        both = updates
+        newest = read_latest(spark, path)
+        both = newest.unionByName(updates.select(*newest.columns))
+        version = complete_version(spark, path) + 1
     staged = run_folder(spark, "latest-staged")
     keep_latest(both, keys, order).write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-
-
-def read_candles(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CANDLE_COLUMNS)
-
+    rows = spark.read.parquet(staged)
+    (rows.withColumn("version", F.lit(version).cast("long")).withColumn("version_rows", F.lit(rows.count()))
+     .write.mode("overwrite").parquet(f"{path}/slot={version % 2}"))
 
 
 def live_first_ticks(ticks: DataFrame, path: str, checkpoint: str, delay: str = WATERMARK) -> RunReport:

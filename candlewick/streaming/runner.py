@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from threading import Event
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 @dataclass
@@ -16,30 +17,50 @@ class RunReport:
     batches: int = 0
     input_rows: int = 0
     dropped_late: int = 0
+    first_watermark: str | None = None
     watermark: str | None = None
-    progress: list = field(default_factory=list)
 
 
-def run_available(writer: DataStreamWriter, name: str) -> RunReport:
-    """Process everything available now, in as many micro-batches as the source
-    limits require, then stop. Raises if the query failed."""
-    query: StreamingQuery = writer.queryName(name).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return report(query, name)
+class Progress(StreamingQueryListener):
+    """Sums up every micro-batch of the queries with one name, however many there are."""
 
+    def __init__(self, name: str):
+        self.report, self.ended, self._run = RunReport(name), Event(), None
 
-def report(query: StreamingQuery, name: str) -> RunReport:
-    rep = RunReport(name=name)
-    for item in query.recentProgress:
-        p = item if isinstance(item, dict) else json.loads(item.json)
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.report.name:
+            self._run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        done, rep = event.progress, self.report
+        if done.runId != self._run:
+            return
         rep.batches += 1
-        rep.input_rows += int(p.get("numInputRows", 0) or 0)
-        for op in p.get("stateOperators", []) or []:
-            rep.dropped_late += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            rep.watermark = wm
-        rep.progress.append(p)
-    return rep
+        rep.input_rows += max(done.numInputRows, 0)
+        rep.dropped_late += sum(op.numRowsDroppedByWatermark for op in done.stateOperators)
+        rep.watermark = done.eventTime.get("watermark", rep.watermark)
+        rep.first_watermark = rep.first_watermark or rep.watermark
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run:
+            self.ended.set()
+
+
+def run_available(writer: DataStreamWriter, name: str) -> RunReport:
+    """Process everything available now, in as many micro-batches as the source
+    limits require, then stop. Raises if the query failed."""
+    streams = SparkSession.active().streams
+    progress = Progress(name)
+    streams.addListener(progress)
+    try:
+        query: StreamingQuery = writer.queryName(name).trigger(availableNow=True).start()
+        query.awaitTermination()
+        # Events come in order but later than the end of the query.
+        if not progress.ended.wait(60):
+            raise TimeoutError(f"the progress of stream {name} did not arrive")
+    finally:
+        streams.removeListener(progress)
+    return progress.report

@@ -8,6 +8,8 @@ from candlewick.jobs import messages as message_jobs
 from candlewick.jobs import streams
 from candlewick.session import run_folder
 from candlewick.sources.tables import stream_table
+from candlewick.streaming.live import read_latest, upsert_latest
+from candlewick.streaming.runner import run_available
 from candlewick.streaming.ticks import TickStreamPaths, read_tick_table, run_tick_stream
 
 
@@ -49,3 +51,29 @@ def test_latest_price_stream_equals_batch_rule(spark, data_dir):
         F.max_by(F.struct("cmp_price", "cmp_market_cap", "cmp_last_updated"),
                  F.struct("cmp_last_updated", "partition", "offset")).alias("t")).select("cmp_base", "cmp_quote", "t.*")
     assert got.exceptAll(best).count() == 0 and best.exceptAll(got).count() == 0
+
+
+def test_latest_table_outlives_a_failed_merge(spark):
+    path = run_folder(spark, "latest")
+    rows = lambda *r: spark.createDataFrame(r, "coin string, t int, price double")
+    found = lambda: sorted(tuple(r) for r in read_latest(spark, path).select("coin", "t", "price").collect())
+    upsert_latest(spark, path, rows(("A", 2, 1.0), ("B", 1, 5.0)), ["coin"], ["t"])
+    upsert_latest(spark, path, rows(("A", 1, 9.0), ("C", 1, 7.0)), ["coin"], ["t"])
+    want = [("A", 2, 1.0), ("B", 1, 5.0), ("C", 1, 7.0)]
+    assert found() == want
+    # A merge that wrote one of its three rows and then failed.
+    part = rows(("A", 3, 2.0)).selectExpr("*", "2L AS version", "3L AS version_rows")
+    part.write.mode("overwrite").parquet(f"{path}/slot=0")
+    assert found() == want
+    upsert_latest(spark, path, rows(("A", 3, 2.0)), ["coin"], ["t"])
+    assert found() == [("A", 3, 2.0), *want[1:]]
+
+
+def test_report_counts_every_micro_batch(spark):
+    source, out = run_folder(spark, "many"), run_folder(spark, "many-out")
+    spark.range(120).repartition(120, "id").write.option("maxRecordsPerFile", 1).parquet(source)
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(source)
+    seen = []
+    writer = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(lambda df, i: seen.append(df.count()))
+    report = run_available(writer, "many_batches")
+    assert report.input_rows == 120 and report.batches >= len(seen) > 100

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
+from candlewick.operators import indicators
 from candlewick.operators.trades import valid_trades, volume_candles
 from candlewick.plans.inputs import priced_ticks
 from candlewick.plans.tables import day_slice, overwrite_table, read_back, replace_days
@@ -126,6 +127,11 @@ def realized_volatility_daily(spark: SparkSession, root: str) -> DataFrame:
                     F.when(F.col("n_returns") > 0, F.col("realized_vol")).alias("realized_vol")))
 
 
+def candle_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Moving averages, MACD and RSI of every candle."""
+    return indicators.candle_indicators(candles_of(spark, root))
+
+
 def candle_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     """A gap-free 10-minute series per coin and quote.
 

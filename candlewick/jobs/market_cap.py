@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.operators import indicators
 from candlewick.operators import market_cap as M
 from candlewick.operators.band_join import band_join
 from candlewick.plans import inputs
@@ -72,3 +73,8 @@ def market_cap_by_window(spark: SparkSession, root: str) -> DataFrame:
 def coin_dominance(spark: SparkSession, root: str) -> DataFrame:
     """Each coin's share of its window's total cap, and its rank by cap."""
     return M.coin_dominance(inputs.coin_ticks(spark, root, dedupe=False))
+
+
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """Cap-weighted index per quote currency; unlike total market cap, it doesn't jump when a coin appears."""
+    return indicators.market_index(read_table(spark, root, "coin_ticks"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.asof import asof_join
 from candlewick.operators.band_join import band_join
 from candlewick.operators.pricing import cross_rate, cross_rate_float32 as float32_rate
+from candlewick.operators.snapshots import direct_prices
 from candlewick.plans import inputs
 from candlewick.plans.tables import day_slice, overwrite_table, read_back
 from candlewick.schemas import COIN_FIELDS, PRICED_COLUMNS
@@ -64,6 +65,16 @@ def asof_fx_rate(spark: SparkSession, root: str, lookback_minutes: int = 10) ->
     return asof_join(inputs.coin_ticks(spark, root), inputs.fx_ticks(spark, root), lookback_minutes)
 
 
+def exchange_premium_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """How far the exchange's own TMN price of each coin stands from the cross rate, per hour; 1 is no premium."""
+    ticks = inputs.coin_ticks(spark, root).where("cmp_quote = 'USDT' AND cmp_price > 0 AND cmp_price < double('inf')")
+    pairs = band_join(ticks, direct_prices(read_table(spark, root, "fx_snapshots")), coin_key="cmp_base", fx_key="asset", fx_time="at")
+    ratio = F.col("direct_price") / (F.col("cmp_price") * F.col("via_price"))
+    return pairs.groupBy("cmp_base", F.date_trunc("hour", "at").alias("hour")).agg(
+        F.count("*").alias("n_pairs"), F.avg(ratio).alias("avg_ratio"), F.min(ratio).alias("min_ratio"),
+        F.max(ratio).alias("max_ratio"))
+
+
 def tick_table_slice(spark: SparkSession, root: str, first_day: str = "2026-03-02", last_day: str = "2026-03-03",
                      coins: Sequence[str] = ("BTC", "ETH"), table: str | None = None) -> DataFrame:
     """Write the priced ticks partitioned by (day, coin), then read back one slice.

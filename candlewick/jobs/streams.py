@@ -8,21 +8,27 @@ unless ``out`` names a root to resume from.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candlewick.functions.time import utc_date
 from candlewick.operators import candles as C
 from candlewick.operators import compaction as K
 from candlewick.operators import market_cap as M
+from candlewick.operators import snapshots as S
 from candlewick.operators.decode import coin_ticks_of, fx_ticks_of, parse_coin_messages, rejects_of
 from candlewick.operators.pricing import price_ticks
 from candlewick.plans import inputs
 from candlewick.plans.tables import merge_into, overwrite_table, read_back, replace_days, table_exists
 from candlewick.schemas import CANDLE_COLUMNS, COIN_FIELDS, MARKET_CAP_COLUMNS, PRICED_TICK
 from candlewick.session import run_folder
-from candlewick.sources.tables import stream_table
+from candlewick.sources.tables import read_table, stream_table
 from candlewick.streaming import live, publish
 from candlewick.streaming.ticks import (
     COIN_KEY,
+    FX_KEY,
     TickStreamPaths,
     append_tick_table,
     priced_stream,
@@ -139,11 +145,38 @@ def refresh_from_tick_table(spark: SparkSession, ticks: DataFrame, out: str) ->
 def market_tables_from_streams(spark: SparkSession, coin_messages: DataFrame, fx_messages: DataFrame,
                                out: str) -> tuple[DataFrame, DataFrame]:
     """The whole path from two message streams, such as Kafka topics, to tables under ``out``:
-    ticks, quarantine, candles and market_cap. Returns the last two. Calling it again resumes."""
+    ticks, rejects, candles and market_cap. Returns the last two. Calling it again resumes."""
     run_tick_stream(coin_messages, fx_messages, out)
     return refresh_from_tick_table(spark, read_tick_table(spark, TickStreamPaths(out).ticks), out)
 
 
+def market_table_sizes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run both message logs through to all tables under ``out``; returns the rows of each table and day."""
+    out = out or run_folder(spark, "market_tables")
+    candles, caps = market_tables_from_streams(spark, stream_table(spark, root, "coin_messages"),
+                                               stream_table(spark, root, "fx_messages"), out)
+    paths = TickStreamPaths(out)
+    rejects = spark.read.parquet(paths.quarantine).select(utc_date("timestamp").alias("partition_key"))
+    tables = {"ticks": read_tick_table(spark, paths.ticks), "candles": candles, "market_cap": caps, "rejects": rejects}
+    return reduce(DataFrame.unionByName, (
+        table.groupBy(F.col("partition_key").alias("day")).agg(F.count("*").alias("n_rows"))
+        .select(F.lit(name).alias("table_name"), "day", "n_rows") for name, table in tables.items()))
+
+
+def snapshot_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild ticks, candles and market cap from landed API responses, for times whose messages the topics
+    no longer hold. Of repeated coin ticks the last fetched counts, of FX ticks the first. Returns the ticks."""
+    out = out or run_folder(spark, "snapshot_backfill")
+    coin = S.normalize_listings(read_table(spark, root, "listing_snapshots")).dropna(how="any")
+    coin = K.keep_latest(coin, COIN_KEY, ["fetched_at", "cmp_price", "cmp_market_cap"])
+    fx = S.fx_pair_ticks(read_table(spark, root, "fx_snapshots")).dropna(how="any").withColumn("order", -F.col("wallex_price"))
+    fx = K.keep_first(fx, FX_KEY, ["fetched_at", "order"])
+    overwrite_table(price_ticks(coin, fx), f"{out}/ticks", ["partition_key", "cmp_base"])
+    ticks = read_tick_table(spark, f"{out}/ticks")
+    refresh_from_tick_table(spark, ticks, out)
+    return ticks
+
+
 def end_to_end_candles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the logs into the tick table, then refresh candles and market cap from it."""
     return market_tables_from_streams(spark, stream_table(spark, root, "coin_messages"), stream_table(spark, root, "fx_messages"),

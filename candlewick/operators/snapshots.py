@@ -80,21 +80,39 @@ def fx_market_ticks(snapshots: DataFrame) -> DataFrame:
                     F.date_trunc("second", "fetched_at").alias("wallex_last_updated")))
 
 
-def fx_pair_messages(snapshots: DataFrame, market: str = "USDTTMN") -> DataFrame:
-    """Keyed FX-topic messages of one market (USDT/TMN) per usable snapshot."""
+def fx_pair_ticks(snapshots: DataFrame, market: str = "USDTTMN") -> DataFrame:
+    """The FX tick of one market (USDT/TMN) in each usable snapshot, with its fetch time."""
     parsed = F.from_json("body", FX_BODY)
     m = F.element_at(parsed["result"]["symbols"], F.lit(market))
-    ticks = (snapshots.where(F.col("status") == 200)
-             .select("fetched_at", m.alias("m"))
-             .where(F.col("m").isNotNull())
-             .select(F.col("m.symbol").alias("wallex_symbol"), F.col("m.baseAsset").alias("wallex_base"),
-                     F.col("m.quoteAsset").alias("wallex_quote"),
-                     round_half_away(decimal_text(F.col("m.stats.lastPrice")), 3).alias("wallex_price"),
-                     F.date_trunc("second", "fetched_at").alias("wallex_last_updated"))
-             .where(F.col("wallex_price").isNotNull()))
+    return (snapshots.where(F.col("status") == 200)
+            .select("fetched_at", m.alias("m"))
+            .where(F.col("m").isNotNull())
+            .select("fetched_at", F.col("m.symbol").alias("wallex_symbol"), F.col("m.baseAsset").alias("wallex_base"),
+                    F.col("m.quoteAsset").alias("wallex_quote"),
+                    round_half_away(decimal_text(F.col("m.stats.lastPrice")), 3).alias("wallex_price"),
+                    F.date_trunc("second", "fetched_at").alias("wallex_last_updated"))
+            .where(F.col("wallex_price").isNotNull()))
+
+
+def fx_pair_messages(snapshots: DataFrame, market: str = "USDTTMN") -> DataFrame:
+    """Keyed FX-topic messages of one market (USDT/TMN) per usable snapshot."""
+    ticks = fx_pair_ticks(snapshots, market)
     return ticks.select(*FX_FIELDS, *fx_message_columns(ticks))
 
 
+def direct_prices(snapshots: DataFrame, quote: str = "TMN", via: str = "USDT") -> DataFrame:
+    """Each asset's own price in ``quote`` beside the price of ``via`` in the same snapshot."""
+    market = lambda m: F.struct(m["baseAsset"].alias("base"), m["quoteAsset"].alias("quote"), m["symbol"].alias("symbol"),
+                                round_half_away(decimal_text(m["stats"]["lastPrice"]), 3).alias("price"))
+    priced = F.filter(F.transform(F.map_values("symbols"), market),
+                      lambda m: m["symbol"].isNotNull() & (m["quote"] == quote) & (m["price"] > 0))
+    rows = fx_bodies(snapshots).select(F.date_trunc("second", "fetched_at").alias("at"), priced.alias("priced"))
+    rate = F.get(F.filter("priced", lambda m: m["base"] == via), F.lit(0))["price"]
+    return (rows.select("at", rate.alias("via_price"), F.explode("priced").alias("m"))
+            .where(F.col("via_price").isNotNull() & (F.col("m.base") != via))
+            .select("at", F.col("m.base").alias("asset"), F.col("m.price").alias("direct_price"), "via_price"))
+
+
 def fx_spreads(snapshots: DataFrame) -> DataFrame:
     """Bid/ask spread, relative to the middle price, per FX market and hour of the fetch."""
     market = "struct<symbol:variant,stats:struct<bidPrice:variant,askPrice:variant>>"

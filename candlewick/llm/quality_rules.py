@@ -1,11 +1,14 @@
 """Quality rules whose cutoffs keep a promised share of good documents.
 
 Each rule rejects texts whose signal lies above a cutoff. Documents labelled as
-good serve as the holdout: a cutoff is allowed only where the exact binomial
-bound says that it rejects at most the allowed share of good documents. Bounds
-are kept apart for each stratum and corrected for every cutoff, rule and stratum
-tried, so that all promises hold together. Among the allowed cutoffs, the one
-that best tells bad from good documents is taken.
+good serve as the holdout: cutoffs are allowed only where the exact binomial bound
+says that all rules together reject at most the allowed share of good documents.
+
+The cutoffs of all rules are tightened in one order, which is fixed without looking
+at the good documents it is tested on. Testing goes from the loosest cutoffs to the
+strictest and ends at the first failure, so that the bound needs no correction for
+the number of rules or cutoffs, only for that of the strata. Among the allowed
+steps, the one that best tells bad from good documents is taken.
 """
 
 from __future__ import annotations
@@ -114,18 +117,32 @@ def most_rejections(n: int, share: float, error: float) -> int:
     return low
 
 
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, share: float, error: float) -> int:
-    """The level above which to reject, or ``LEVELS`` (reject nothing).
+def tightening_order(bad: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The step, from 1 on, at which each rule (row) begins to reject each level (column).
 
-    ``good`` and ``bad`` count the labelled documents at each level, 0 to ``LEVELS``.
+    ``bad`` and ``rest`` count documents by rule and level. Levels come the earlier the
+    larger the share of bad documents from there on, and those of a rule from the highest to
+    the lowest. Level 0 is never rejected: its step lies beyond all others.
     """
-    lost = good.sum() - np.cumsum(good)
-    hit = bad.sum() - np.cumsum(bad)
-    allowed = lost <= most_rejections(int(good.sum()), share, error)
-    gain = np.where(allowed, hit / max(bad.sum(), 1) - 2 * lost / max(good.sum(), 1), -1)
-    gain[LEVELS] = max(gain[LEVELS], 0)
-    best = np.flatnonzero(gain >= gain.max() - 1e-12)
-    return LEVELS if LEVELS in best else int(best[len(best) // 2])
+    above = lambda x: np.cumsum(x[:, ::-1], axis=1)[:, ::-1]
+    # A few documents more in the denominator keep levels with hardly any documents from coming first.
+    share = np.maximum.accumulate(above(bad) / (above(bad) + above(rest) + 10), axis=1)[:, 1:]
+    rule, level = np.indices(share.shape)
+    order = np.lexsort((rule.ravel(), -level.ravel(), -share.ravel()))
+    steps = np.full(bad.shape, share.size + 1)
+    steps[rule.ravel()[order], level.ravel()[order] + 1] = np.arange(1, share.size + 1)
+    return steps
+
+
+def choose_step(good: np.ndarray, bad: np.ndarray, most: int) -> int:
+    """The step to stop at, or 0 (reject nothing), with at most ``most`` good documents rejected.
+
+    ``good`` and ``bad`` count the labelled documents by the step that first rejects them.
+    """
+    lost, hit = np.cumsum(good)[:-1], np.cumsum(bad)[:-1]
+    gain = np.where(lost <= most, hit / max(bad.sum(), 1) - 2 * lost / max(good.sum(), 1), -1)
+    best = np.flatnonzero(gain >= max(gain.max(), 0) - 1e-12)
+    return 0 if not len(best) or best[0] == 0 else int(best[len(best) // 2])
 
 
 def cutoffs(counts: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",
@@ -133,24 +150,41 @@ def cutoffs(counts: DataFrame, labels: DataFrame, label_col: str = "quality", id
     """For each stratum, the cutoff level of each rule, learnt from all labelled documents.
 
     With probability ``1 - error`` at most ``false_rejections`` of the good
-    documents of each stratum are rejected by all rules together. Only counts by
+    documents of each stratum are rejected by all rules together. Strata with too few
+    good documents to promise that for any cutoff are left out. Only counts by
     stratum, rule and level reach the driver.
     """
     rules = signals()
-    level = lambda c: F.ceil(c * LEVELS).cast("int")
-    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("__label"))
-    rows = (counts.join(known, id_col)
-            .select(F.coalesce(stratum_col, F.lit("")).alias("stratum"), "__label",
-                    F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), level(c).alias("level"))
-                                        for r, c in rules.items()))).alias("x"))
-            .groupBy("stratum", "x.rule", "x.level", "__label").count().collect())
-    table: dict[str, dict[str, np.ndarray]] = {}
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("__label"))
+    levels = counts.join(known, id_col, "left").select(
+        F.coalesce(stratum_col, F.lit("")).alias("stratum"), F.coalesce("__label", F.lit(2)).alias("label"),
+        F.array(*(F.ceil(c * LEVELS).cast("int") for c in rules.values())).alias("levels"))
+    rows = (levels.select("stratum", "label", F.posexplode("levels").alias("rule", "level"))
+            .groupBy("stratum", "label", "rule", "level").count().collect())
+    table: dict[str, np.ndarray] = {}
     for r in rows:
-        own = table.setdefault(r["stratum"], {k: np.zeros((2, LEVELS + 1), np.int64) for k in rules})
-        own[r["rule"]][r["__label"], r["level"]] += r["count"]
-    tries = max(len(table), 1) * len(rules) * LEVELS
-    return {s: {k: choose_cutoff(x[1], x[0], false_rejections / len(rules), error / tries) for k, x in own.items()}
-            for s, own in table.items()}
+        own = table.setdefault(r["stratum"], np.zeros((3, len(rules), LEVELS + 1), np.int64))
+        own[r["label"], r["rule"], r["level"]] += r["count"]
+    n_good = {s: int(x[1, 0].sum()) for s, x in table.items() if x[1].any()}
+    most = {s: most_rejections(n, false_rejections, error / len(n_good)) for s, n in n_good.items()}
+    most = {s: n for s, n in most.items() if n >= 0}
+    if not most:
+        return {}
+    everything = sum(table.values())
+    # The good documents of a stratum have no say in the order that they test.
+    steps = {s: tightening_order(everything[0], everything[1] - table[s][1] + everything[2]) for s in most}
+    orders = counts.sparkSession.createDataFrame([(s, x.ravel().tolist()) for s, x in steps.items()],
+                                                 "stratum string, steps array<int>")
+    first = F.array_min(F.transform("levels", lambda level, rule: F.get("steps", rule * (LEVELS + 1) + level)))
+    tested = {s: np.zeros((2, len(rules) * LEVELS + 2), np.int64) for s in most}
+    for r in (levels.where("label < 2").join(F.broadcast(orders), "stratum")
+              .groupBy("stratum", "label", first.alias("step")).count().collect()):
+        tested[r["stratum"]][r["label"], r["step"]] += r["count"]
+    found = {}
+    for s, (bad, good) in tested.items():
+        allowed = steps[s] > choose_step(good, bad, most[s])
+        found[s] = {rule: int(n) - 1 for rule, n in zip(rules, allowed.sum(axis=1), strict=True)}
+    return found
 
 
 def judge(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -160,15 +194,17 @@ def judge(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
 
     Returns ``id_col``, ``stratum_col``, the counts, ``base_failed`` (under
     ``least_words`` words, or over ``most_repeats`` per cent of them repeated),
-    ``failed_rules`` and ``kept``. Null and empty texts count as having no
-    words and fail. Rows without a stratum form one of their own; a stratum
-    without labels rejects nothing beyond the base rules. Repeated rows each get
-    their own result, and an empty table gives an empty one.
+    ``failed_rules``, ``kept`` and ``calibrated``. Null and empty texts count as having no
+    words and fail. Rows without a stratum form one of their own. A stratum with too
+    few good labels rejects nothing beyond the base rules, and its rows aren't
+    ``calibrated``. Repeated rows each get their own result, and an empty table gives an
+    empty one.
     """
     counts = stage(text_counts(docs, text_col, [id_col, stratum_col]), "text-counts")
-    found = cutoffs(counts, labels, label_col, id_col, stratum_col, **promise)
     words = F.col("n_words")
     base = (words < least_words) | (F.col("n_repeat_words") * 100 > words * most_repeats)
+    # Only documents that pass the base rules can still be lost or caught.
+    found = cutoffs(counts.where(~base), labels, label_col, id_col, stratum_col, **promise)
     stratum = F.coalesce(stratum_col, F.lit(""))
     failed = []
     for rule, value in signals().items():
@@ -177,4 +213,5 @@ def judge(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
         failed.append(F.when(F.ceil(value * LEVELS) > limit, F.lit(rule)))
     return (counts.withColumn("base_failed", base)
             .withColumn("failed_rules", F.array_compact(F.array(*failed)))
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
+            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+            .withColumn("calibrated", stratum.isin(sorted(found))))

@@ -85,7 +85,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents pass the quality rules, with cutoffs calibrated on the quality labels."""
     judged = quality_rules.judge(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "failed_rules")
+                         "base_failed", "kept", "failed_rules", "calibrated")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -59,6 +59,21 @@ def test_rules_keep_good_documents_and_drop_labelled_junk(spark):
     assert quality_rules.judge(spark.createDataFrame([], SCHEMA), labels).count() == 0
 
 
+def test_rules_need_few_good_documents(spark):
+    rng = random.Random(8)
+    rows, labels = [], []
+    for lang, good in {"en": 100, "de": 100, "fr": 100, "": 40}.items():
+        for i in range(good + 20):
+            text = prose(rng, lang or "en", 80)
+            rows.append((len(rows), text if i < good else text.replace(" ", " | "), lang or None, "s", "x"))
+            labels.append((len(labels), int(i < good)))
+    out = quality_rules.judge(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id long, quality int"))
+    found = Counter((r["lang"], r["calibrated"], labels[r["doc_id"]][1], len(r["failed_rules"]) > 0) for r in out.collect())
+    # Forty good documents can't bear out any cutoff: no rule rejects, and the rows say so.
+    assert found == {(None, False, 1, False): 40, (None, False, 0, False): 20} | {
+        (lang, True, label, not label): n for lang in ("en", "de", "fr") for label, n in ((1, 100), (0, 20))}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(5)
     rows = [(i, prose(rng, lang, rng.randint(5, 60)), lang, "s", "x") for i in range(600) for lang in [list(SYLLABLES)[i % 3]]]

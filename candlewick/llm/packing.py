@@ -150,15 +150,17 @@ def tokenizer(path: str) -> WordTokenizer:
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0,
-                     text_col: str = "text", id_col: str = "doc_id", with_ids: bool = False) -> DataFrame:
+                     text_col: str = "text", id_col: str = "doc_id", with_ids: bool = False,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Each document's tokens, ended by ``end_id``, in pieces of at most ``capacity``.
 
     Returns ``id_col``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked
-    for, ``ids`` (little-endian 32-bit numbers).
+    for, ``ids`` (little-endian 32-bit numbers), then the document's columns ``keep``.
     """
     fields = [docs.schema[id_col], T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
               T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]
     fields += [T.StructField("ids", T.BinaryType())] * with_ids
+    fields += [docs.schema[c] for c in keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(tokenizer_path)
@@ -175,12 +177,14 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
                     crc.append(zlib.crc32(part))
                     if with_ids:
                         ids.append(part)
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
+            own_row = pa.array(rows, pa.int64())
+            columns = [batch.column(0).take(own_row), pa.array(piece, pa.int32()),
                        pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
             columns += [pa.array(ids, pa.binary())] * with_ids
+            columns += [batch.column(i).take(own_row) for i in range(2, 2 + len(keep))]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
 
-    return docs.select(docs[id_col], docs[text_col].alias("__text")).mapInArrow(run, T.StructType(fields))
+    return docs.select(docs[id_col], docs[text_col].alias("__text"), *(docs[c] for c in keep)).mapInArrow(run, T.StructType(fields))
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -229,8 +233,22 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
     return out
 
 
+def _number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Replace ``__group`` by ``__rank``, the place of a row among those with equal ``by``, from 0 on.
+
+    Rows are sorted by group, then ``order``. They are counted by group first, so that
+    only the rows of a group are ever sorted in one task.
+    """
+    sizes = rows.groupBy(*by, "__group").agg(F.count("*").alias("__n"))
+    before = W.partitionBy(*by).orderBy("__group").rowsBetween(W.unboundedPreceding, -1)
+    firsts = sizes.select(*by, "__group", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__first"))
+    within = W.partitionBy(*by, "__group").orderBy(*order)
+    return (rows.withColumn("__rank", F.row_number().over(within) - 1).join(firsts, [*by, "__group"])
+            .withColumn("__rank", (F.col("__rank") + F.col("__first")).cast("long")).drop("__group", "__first"))
+
+
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, text_col: str = "text", id_col: str = "doc_id",
-         with_ids: bool = False, groups: int = 1024) -> DataFrame:
+         with_ids: bool = False, groups: int = 1024, order_cols: Sequence[str] = ()) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as it can.
 
     Returns one row per piece: the columns of :func:`tokenised_pieces`, then
@@ -238,18 +256,22 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, text_col: s
     without gaps from 0. A null or empty text is one piece with the end token only.
     Repeated rows are packed once each; an empty table gives an empty one.
 
-    Ranks within a length are counted in ``groups`` hashed groups first, so that a
-    length shared by much of the corpus is never sorted in one task.
+    With ``order_cols``, sequences follow the order of the documents by these columns:
+    of equally long pieces the earlier ones are placed first, and sequences are numbered
+    by their earliest piece. The first column holds whole numbers from 0 on.
+
+    Ranks within a length are counted in ``groups`` groups first, so that a length
+    shared by much of the corpus is never sorted in one task.
     """
-    pieces = stage(tokenised_pieces(docs, tokenizer_path, capacity, 0, text_col, id_col, with_ids), "pieces")
-    pieces = pieces.withColumn("__group", F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups)))
-    sizes = pieces.groupBy("length", "__group").agg(F.count("*").alias("__n"))
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("__n").alias("n")).collect()}
-    before = W.partitionBy("length").orderBy("__group").rowsBetween(W.unboundedPreceding, -1)
-    firsts = sizes.select("length", "__group", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__first"))
-    within = W.partitionBy("length", "__group").orderBy(id_col, "piece")
-    ranked = (pieces.withColumn("__rank", F.row_number().over(within) - 1)
-              .join(firsts, ["length", "__group"]).withColumn("__rank", F.col("__rank") + F.col("__first")))
+    pieces = stage(tokenised_pieces(docs, tokenizer_path, capacity, 0, text_col, id_col, with_ids, order_cols), "pieces")
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    if order_cols:
+        last = pieces.agg(F.max(order_cols[0])).first()[0] or 0
+        stretch = lambda c: F.floor(c / (last // groups + 1))
+        group = stretch(F.col(order_cols[0]))
+    else:
+        group = F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups))
+    ranked = _number(pieces.withColumn("__group", group), ["length"], [*order_cols, id_col, "piece"])
     places = sorted(plan(counts, capacity))
     table = np.array(places, np.int64).reshape(-1, 6)
     key = table[:, 0] << 44 | table[:, 1]
@@ -264,7 +286,14 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, text_col: s
             columns += [pa.array(row[:, 3] + at // row[:, 4]), pa.array(row[:, 5] + at % row[:, 4] * length)]
             yield pa.RecordBatch.from_arrays(columns, names=names + ["sequence_id", "offset"])
 
-    names = [c for c in pieces.columns if c != "__group"]
+    names = pieces.columns
     schema = T.StructType([pieces.schema[c] for c in names]
                           + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.select(*names, F.col("__rank").cast("long").alias("__rank")).mapInArrow(place, schema)
+    placed = ranked.select(*names, "__rank").mapInArrow(place, schema)
+    if not order_cols:
+        return placed
+    placed = stage(placed, "placed-pieces")
+    firsts = placed.groupBy("sequence_id").agg(F.min(F.struct(*order_cols)).alias("__at"))
+    numbers = _number(firsts.withColumn("__group", stretch(F.col("__at")[order_cols[0]])), [], ["__at", "sequence_id"])
+    return (placed.join(numbers.select("sequence_id", "__rank"), "sequence_id").withColumn("sequence_id", F.col("__rank"))
+            .select(*(c for c in placed.columns if c not in order_cols)))

@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into full sequences."""
-    return packing.pack(docs, tokenizer_path())
+    """Pack the documents' tokens into full sequences that follow the mix of the sources.
+
+    Files keep no order, so the places in the mix are worked out again; they depend on the documents alone.
+    """
+    return packing.pack(mixing.mix_sources(docs), tokenizer_path(), order_cols=["mix_slot", "mix_offset"])
 
 
 STAGES = [

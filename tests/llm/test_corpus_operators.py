@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from candlewick.llm import components, mixing, near_texts, near_vectors, packing, pseudonyms
 
 SCHEMA = "doc_id long, text string, source string, mix_slot string, n_pseudonyms string"
@@ -158,6 +159,17 @@ def test_packing_round_trip(spark, vocabulary):
     assert packing.pack(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
 
 
+def test_sequences_follow_the_mix(spark):
+    rows = [(i, "the " * 1000, "small" if i % 10 == 0 else "large", 0) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    out = corpus_pipeline.pack_sequences(spark, docs.repartition(5), "").collect()
+    assert len(out) == 1000 and {r["sequence_id"] for r in out} == set(range(500))
+    # Sources weigh 3 to 1, by the root of their sizes, and alternate in blocks of 16 documents.
+    for n in (64, 128, 160):
+        small = sum(r["doc_id"] % 10 == 0 for r in out if r["sequence_id"] < n)
+        assert abs(small - 2 * n / 4) <= 16, n
+
+
 def test_fullest_combination_is_optimal():
     rng = random.Random(7)
     for _ in range(300):

@@ -5,39 +5,60 @@ one block. With weight w, block k of a source is released at slot k / w and due
 slot (k + 1) / w. In each slot the released block with the earliest due date goes
 first. No source is then ever a whole block ahead of or behind its share.
 
-Weights are rounded to whole slots of a fixed period. The schedule repeats after each
-period, so that it is computed once, for any number of documents.
+The schedule is computed over all blocks from the exact weights, in whole numbers, so
+that no rounding adds up. It knows the sources' sizes only, not their documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import heapq
+import math
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from candlewick.llm.staging import stage
 
-def schedule(shares: Column) -> Column:
-    """The source of each slot of one period.
+SCALE = 1 << 60  # what all weights add up to, about
+BROADCAST_BLOCKS = 2_000_000  # schedules up to this length are sent to every executor
 
-    ``shares`` is an array with the number of slots of each source; the result
-    names sources by their position in it.
+
+def schedule(weights: Sequence[int], blocks: Sequence[int]) -> list[np.ndarray]:
+    """The slots of each source's blocks, given its weight (1 at least) and its number of blocks.
+
+    Slots that only a source without further blocks could take stay empty.
     """
-    period = F.aggregate(shares, F.lit(0), lambda a, x: a + x)
-    place = F.sequence(F.lit(0), F.size(shares) - 1)
+    total = sum(weights)
+    spare = [w >> 20 for w in weights]  # a millionth of a slot, so that 0.1 counts as exactly a tenth
+    slots = [np.zeros(n, np.int64) for n in blocks]
+    taken = [0] * len(blocks)
+    waiting = [(0, i) for i, n in enumerate(blocks) if n]  # by release
+    ready: list[tuple[int, int]] = []  # by due date
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-((spare[i] - (taken[i] + 1) * total) // weights[i]), i))
+        i = heapq.heappop(ready)[1]
+        slots[i][taken[i]] = slot
+        taken[i] += 1
+        if taken[i] < blocks[i]:
+            heapq.heappush(waiting, ((taken[i] * total + spare[i]) // weights[i], i))
+        slot += 1
+    return slots
 
-    def step(state: Column, slot: Column) -> Column:
-        due = F.transform(place, lambda i: F.when(
-            (F.get(state["taken"], i) < F.get(shares, i))
-            & (F.floor(F.get(state["taken"], i) * period / F.get(shares, i)) <= slot),
-            F.struct(F.ceil((F.get(state["taken"], i) + 1) * period / F.get(shares, i)).alias("due"), i.alias("i"))))
-        return F.transform(F.array(F.array_min(due)["i"]), lambda chosen: F.struct(
-            F.transform(state["taken"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0)).alias("taken"),
-            F.concat(state["slots"], F.array(chosen)).alias("slots")))[0]
 
-    start = F.struct(F.transform(shares, lambda _: F.lit(0)).alias("taken"), F.array().cast("array<int>").alias("slots"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, step, lambda state: state["slots"])
+def exact_weights(sizes: Mapping[str, int], weights: Mapping[str, float] | None, power: float, period: int) -> list[int]:
+    """The sources' weights as whole numbers; those without a weight share one slot in ``period``."""
+    target = [max(n, 1) ** power if weights is None else max(weights.get(s, 0.0), 0.0) for s, n in sizes.items()]
+    whole, without = math.fsum(target) or 1.0, sum(not t for t in target)
+    return [max(int((t / whole if t else 1 / (period * without)) * SCALE), 1) for t in target]
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, source_col: str = "source",
@@ -51,9 +72,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     size of a row (1 by default) and a block holds ``block_size`` of it. A document
     belongs to the block in which it begins.
 
-    All rows stay: when a source runs out, the others go on in their proportion, and a
-    source without a weight gets one slot of each period. Rows without a source form one
-    together. Documents of a source are shuffled by a hash of their id; repeated rows
+    All rows stay: when a source runs out, the others go on in their proportion, and the
+    sources without a weight share one slot of each ``period``. The schedule takes one step
+    for each block, so blocks shouldn't be smaller than documents. Rows without a source
+    form one together. Documents of a source are shuffled by a hash of their id; repeated rows
     follow each other. Input columns named like the new ones are replaced.
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
@@ -62,31 +84,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
             .withColumn("__order", F.xxhash64(F.lit("mix"), id_col))
             .withColumn("__chunk", F.pmod("__order", F.lit(chunks))))
     # Sums of hashed chunks give every row its place in its source without sorting a source as a whole.
-    sums = rows.groupBy("__source", "__chunk").agg(F.sum("__size").alias("__sum"))
+    sums = stage(rows.groupBy("__source", "__chunk").agg(F.sum("__size").alias("__sum")), "source-sizes")
     earlier = W.partitionBy("__source").orderBy("__chunk").rowsBetween(W.unboundedPreceding, -1)
     begins = sums.select("__source", "__chunk", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__begin"))
-    total = sums.groupBy("__source").agg(F.sum("__sum").alias("n"))
-    if weights is None:
-        target = F.pow(F.greatest("n", F.lit(1)).cast("double"), F.lit(power))
-    else:
-        given = F.create_map(*(F.lit(x) for kv in weights.items() for x in kv)) if weights else F.create_map().cast("map<string,double>")
-        target = F.coalesce(F.try_element_at(given, "__source").cast("double"), F.lit(0.0))
-    targets = total.select("__source", target.alias("w")).agg(
-        F.array_sort(F.collect_list(F.struct("__source", "w"))).alias("t"), F.sum("w").alias("all"))
-    share = lambda t: F.greatest(F.round(t["w"] / F.greatest("all", F.lit(1e-300)) * period), F.lit(1)).cast("int")
-    plan = (targets.where(F.size("t") > 0).select("t", F.transform("t", share).alias("shares"))
-            .select("t", "shares", F.posexplode(schedule(F.col("shares"))).alias("__slot", "i"))
-            .select(F.get("t", F.col("i"))["__source"].alias("__source"), F.get("shares", F.col("i")).alias("__share"),
-                    F.aggregate("shares", F.lit(0), lambda a, x: a + x).alias("__period"), "__slot"))
-    plan = plan.withColumn("__turn", F.row_number().over(W.partitionBy("__source").orderBy("__slot")) - 1)
-    shares = plan.select("__source", "__share").distinct()
+    sizes = {r["__source"]: r["n"] for r in sums.groupBy("__source").agg(F.sum("__sum").alias("n")).orderBy("__source").collect()}
+    slots = schedule(exact_weights(sizes, weights, power, period), [n // block_size + 1 for n in sizes.values()])
+    counts = [len(x) for x in slots]
+    plan = docs.sparkSession.createDataFrame(pa.table({
+        "__source": pa.array(list(sizes), pa.string()).take(pa.array(np.repeat(np.arange(len(counts)), counts))),
+        "__block": pa.array(np.concatenate([np.arange(n) for n in counts] or [np.zeros(0, np.int64)])),
+        "mix_slot": pa.array(np.concatenate(slots or [np.zeros(0, np.int64)]))}))
+    if sum(counts) <= BROADCAST_BLOCKS:
+        plan = F.broadcast(plan)
     before = W.partitionBy("__source", "__chunk").orderBy("__order", id_col).rowsBetween(W.unboundedPreceding, -1)
     place = F.col("__begin") + F.coalesce(F.sum("__size").over(before), F.lit(0))
-    # The schedule has one row per slot of the period, whatever the number of documents.
     return (rows.join(begins, ["__source", "__chunk"]).withColumn("mix_offset", place)
-            .join(F.broadcast(shares), "__source")
             .withColumn("__block", F.floor(F.col("mix_offset") / block_size))
-            .withColumn("__turn", (F.col("__block") % F.col("__share")).cast("int"))
-            .join(F.broadcast(plan.drop("__share")), ["__source", "__turn"])
-            .withColumn("mix_slot", F.floor(F.col("__block") / F.col("__share")) * F.col("__period") + F.col("__slot"))
+            .join(plan, ["__source", "__block"])
             .select(*(c for c in docs.columns if c not in ("mix_slot", "mix_offset")), "mix_slot", "mix_offset"))

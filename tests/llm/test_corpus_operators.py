@@ -199,6 +199,21 @@ def test_mix_stays_within_a_block_of_each_share(spark):
     assert mixing.mix_sources(docs, size=F.lit(3)).count() == len(rows)
 
 
+def test_mix_keeps_exact_weights(spark):
+    rows = [(i, "t", "large" if i < 300 else f"s{i}", "x", "x") for i in range(600)]
+    weights = {s: 0.5 if s == "large" else 0.5 / 300 for _, _, s, _, _ in rows}
+    out = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), weights, block_size=1, period=100)
+    order = np.cumsum([r["source"] == "large" for r in out.orderBy("mix_slot", "mix_offset").collect()])
+    assert len(order) == 600 and (abs(order - np.arange(1, 601) / 2) < 1).all()
+    # Nothing adds up over a long schedule.
+    share = [1 / 7, 2 / 7, 4 / 7 - 1e-4, 1e-4]
+    slots = mixing.schedule(mixing.exact_weights(dict.fromkeys("abcd", 1), dict(zip("abcd", share)), 0.5, 100),
+                            [int(100_000 * w) for w in share])
+    for own, w in zip(slots, share, strict=True):
+        k = np.arange(len(own))
+        assert (abs(k - w * own) < 1).all() and (abs(k + 1 - w * (own + 1)) < 1).all()
+
+
 # Numbers, names and addresses are made up for the test.
 def test_pseudonyms(spark):
     card = "4250671878122065"

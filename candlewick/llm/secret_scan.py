@@ -2,8 +2,9 @@
 
 Known formats are found by pattern in each text. Beyond them, any long token
 that mixes letters and digits is a candidate. Its hash is counted over the whole
-corpus by distinct repositories and owners: a value that many owners hold is a
-copied example, while one that a single owner holds looks like a live credential.
+corpus by distinct repositories and owners: a value that many of either hold is a
+copied example, while one that a single owner holds in few repositories looks like a
+live credential. Copies of a text count once, as they say nothing about the value.
 Only hashes of candidates leave the texts.
 """
 
@@ -65,31 +66,32 @@ def span_text(spans: Column) -> Column:
 
 
 def scan(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", owner_col: str = "source",
-         repository_col: str | None = None, most_owners: int = 1) -> DataFrame:
+         repository_col: str | None = None, most_owners: int = 1, most_repositories: int = 10) -> DataFrame:
     """Find secrets in every whole text.
 
     Returns ``id_col``, then ``spans`` (array of start, kind, end and value
     hash, ordered by start, then kind), ``n_live`` and ``n_example``. Spans of
     known formats always stay; a long token is added (kind ``owned``) when at
-    most ``most_owners`` owners hold its value. ``n_live`` counts the values held
-    by that few owners and ``n_example`` the others. The repository is the
-    document itself unless ``repository_col`` names one; copies within one owner's
-    repositories still count as one owner. Null texts have no spans; rows without an
+    most ``most_owners`` owners hold its value, in at most ``most_repositories``
+    repositories. ``n_live`` counts the values held by that few and ``n_example`` the
+    others. The repository is the document itself unless ``repository_col`` names one.
+    Equal texts count as one document of one owner, wherever they lie. Null texts have no spans; rows without an
     owner share one; repeated rows each get their own result.
     """
     scanned = map_texts(docs.select(docs[id_col].alias("__id"), docs[owner_col].alias("__owner"),
                                     docs[repository_col or id_col].cast("string").alias("__repository"),
-                                    docs[text_col].alias("__body")),
+                                    F.xxhash64(docs[text_col]).alias("__copy"), docs[text_col].alias("__body")),
                         "__body", [T.StructField("__spans", T.ArrayType(_SPAN))], lambda: _scan,
-                        ["__id", "__owner", "__repository"])
+                        ["__id", "__owner", "__repository", "__copy"])
     rows = stage(scanned.withColumn("__row", F.monotonically_increasing_id()), "secret-candidates")
-    spans = rows.select("__row", "__owner", "__repository", F.explode("__spans").alias("s")).select("*", "s.*")
-    # Counting owners first keeps a value that fills a third of the corpus to one row per owner and task.
-    holders = (spans.groupBy("value_hash", "__owner", "__repository").agg(F.lit(1).alias("x"))
+    spans = rows.select("__row", "__owner", "__repository", "__copy", F.explode("__spans").alias("s")).select("*", "s.*")
+    # Each step is summed up within tasks first, also for a value that fills a third of the corpus.
+    holders = (spans.groupBy("value_hash", "__copy").agg(F.min(F.struct("__owner", "__repository")).alias("first"))
+               .select("value_hash", "first.*").distinct()
                .groupBy("value_hash", "__owner").agg(F.count("*").alias("repositories"))
                .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     judged = (spans.select("__row", "s", "value_hash").join(holders, "value_hash")
-              .withColumn("live", F.col("owners") <= most_owners)
+              .withColumn("live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
               .groupBy("__row").agg(
                   F.array_sort(F.collect_list(F.when(F.col("live") | (F.col("s.kind") < 3), F.col("s")))).alias("spans"),
                   F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_example")))

@@ -168,7 +168,7 @@ def test_known_formats():
 
 def test_owners_tell_examples_from_live_values(spark):
     example, live = "Zx81kQp72LmN44vBt", "Qw93eRt05YuI77oPa"
-    rows = [(i, f"use {example} here", None, f"s{i % 3}", "x") for i in range(9)]
+    rows = [(i, f"use {example} here, {i}", None, f"s{i % 3}", "x") for i in range(9)]
     rows += [(20, f"my {live} and {live}", None, "s1", "x"), (21, f"again {live}", None, "s1", "x"),
              (22, None, None, None, None), (22, None, None, None, None)]
     out = secret_scan.scan(spark.createDataFrame(rows, SCHEMA)).select(
@@ -176,3 +176,12 @@ def test_owners_tell_examples_from_live_values(spark):
     assert sorted(map(tuple, out)) == sorted(
         [(i, "", 0, 1) for i in range(9)] + [(20, "owned:3:20,owned:25:42", 2, 0), (21, "owned:6:23", 1, 0)] + [(22, "", 0, 0)] * 2)
     assert secret_scan.scan(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_and_repositories_of_a_secret(spark):
+    copied, spread = "Zx81kQp72LmN44vBt", "Qw93eRt05YuI77oPa"
+    # One text copied to many sources, and one source that repeats a value in many texts.
+    rows = [(i, f"use {copied} here", None, f"s{i % 3}", "x") for i in range(30)]
+    rows += [(100 + i, f"example {i}: {spread}", None, "s1", "x") for i in range(30)]
+    out = secret_scan.scan(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"] < 100, len(r["spans"]), r["n_live"], r["n_example"]) for r in out} == {(True, 1, 1, 0), (False, 0, 0, 1)}

@@ -1,7 +1,7 @@
 """Secret detection that asks how many owners share a candidate.
 
 Known formats are found by pattern in each text. Beyond them, any long token
-that mixes letters and digits is a candidate. Its hash is counted over the whole
+whose neighbouring characters are unlike those of words is a candidate. Its hash is counted over the whole
 corpus by distinct repositories and owners: a value that many of either hold is a
 copied example, while one that a single owner holds in few repositories looks like a
 live credential. Copies of a text count once, as they say nothing about the value.
@@ -27,14 +27,21 @@ ASSIGN = re.compile(r"(?ai:(?:password|passwd|secret|token|api_?key))[\"']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+#: The letters that often follow each letter in English, German, French and Spanish words.
+_FOLLOWERS = ("a:bcdgilmnprstuvy b:aeiloru c:aehiklortu d:aeiorsu e:abcdeghilmnprstuvx f:aefiortu g:aehilnorsu h:aeilnort "
+              "i:abcdefglmnorstv j:aeou k:aeinot l:adeilostuy m:abeimopu n:acdefgiknostuz o:bcdfgilmnprstuvw p:aehiloprtu "
+              "q:u r:abcdegiklmnorstuy s:acehiopstu t:aehilorstuz u:abcegilmnprst v:aeio w:aehio x:ipt y:eos z:aeiu")
+COMMON = frozenset(x[0] + y for x in _FOLLOWERS.split() for y in x[2:])
 _SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("kind", T.IntegerType()),
                       T.StructField("end", T.LongType()), T.StructField("value_hash", T.StringType())])
 
 
-def _mixed(value: str) -> bool:
-    """Four digits and four letters at least, as generated keys have and words, numbers and phone numbers don't."""
-    digits = sum(c.isdigit() for c in value)
-    return digits >= 4 and sum(c.isalpha() for c in value) >= 4 and len(set(value)) >= 8
+def _random(value: str) -> bool:
+    """Whether over a third of the neighbouring characters are unusual in words, as in nearly all
+    random keys, with or without digits. Numbers alone don't count."""
+    low = value.lower()
+    pairs = [a + b for a, b in zip(low, low[1:]) if a.isalnum() and b.isalnum()]
+    return len(set(value)) >= 6 and any(map(str.isalpha, value)) and 3 * sum(p not in COMMON for p in pairs) > len(pairs)
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
@@ -49,7 +56,7 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     known = [(a, b) for a, _, b, _ in found]
     found += [(m.start(), 3, m.end(), m[0]) for m in TOKEN.finditer(text)
-              if _mixed(m[0]) and not any(a < m.end() and m.start() < b for a, b in known)]
+              if _random(m[0]) and not any(a < m.end() and m.start() < b for a, b in known)]
     return [(a, k, b, hashlib.sha256(v.encode("utf-8", "replace")).hexdigest()) for a, k, b, v in sorted(found)]
 
 

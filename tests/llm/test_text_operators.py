@@ -166,6 +166,18 @@ def test_known_formats():
     assert secret_scan.find_spans(None) == []
 
 
+def test_random_keys_are_candidates():
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for alphabet in (letters + letters.upper() + "0123456789", letters + letters.upper() + "0123456789+/", letters + "0123456789"):
+        for length in (16, 20, 24, 36, 40):
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(1000)]
+            assert sum(bool(secret_scan.find_spans(f"my {k} here")) for k in keys) >= 980, (len(alphabet), length)
+    words = ["internationalisation", "Geschwindigkeitsbegrenzung", "anticonstitutionnellement", "electroencefalografista",
+             "getUserNameFromRequest", "state-of-the-art-solution", "0049-30-1234567-89", "----------------"]
+    assert not [w for w in words if secret_scan.find_spans(w)]
+
+
 def test_owners_tell_examples_from_live_values(spark):
     example, live = "Zx81kQp72LmN44vBt", "Qw93eRt05YuI77oPa"
     rows = [(i, f"use {example} here, {i}", None, f"s{i % 3}", "x") for i in range(9)]

@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Card numbers, phone numbers, network addresses and dates are found by pattern and
-validated. Each is then replaced by another valid value of its format: its digits
+Card, account (IBAN) and phone numbers, network addresses and dates are found by pattern
+and validated. Each is then replaced by another valid value of its format: its digits
 pass a keyed Feistel network, which permutes all values of that format. Equal values
 get equal pseudonyms in every document, different ones stay different, and nobody can
 go back without the key. E-mail addresses get keyed names.
@@ -23,7 +23,19 @@ DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 CARD = (r"(?<![A-Za-z0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})"
         r"(?![A-Za-z0-9])")
 PHONE = r"(?<![A-Za-z0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![A-Za-z0-9])"
-PATTERN = "|".join((EMAIL, ADDRESS, DATE, CARD, PHONE))
+# With a plus sign, 8 to 15 digits in any grouping.
+WORLD_PHONE = r"(?<![A-Za-z0-9+])\+[0-9](?:[ ./()-]{0,2}[0-9]){7,14}(?![A-Za-z0-9])"
+COUNTRY_CODE = "^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+# Day or month first.
+WRITTEN_DATE = (r"(?<![0-9./-])(?:[0-9]{1,2}\.[0-9]{1,2}\.|[0-9]{1,2}/[0-9]{1,2}/|[0-9]{1,2}-[0-9]{1,2}-)[0-9]{4}"
+                r"(?![0-9]|[./-][0-9])")
+IBAN_LENGTHS = {15: "NO", 16: "BE", 18: "DK|FO|FI|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|XK|LT|LU", 21: "HR|LV|LI|CH",
+                22: "BH|BG|CR|GE|DE|IE|ME|RS|GB|VA", 23: "GI|IL|AE|IQ|TL", 24: "AD|CZ|MD|PK|RO|SA|SK|ES|SE|TN|VG",
+                25: "PT|ST|LY", 26: "IS|TR", 27: "FR|GR|IT|MC|SM|MR|BI|DJ", 28: "AL|AZ|BY|CY|DO|SV|GT|HU|LB|PL|NI",
+                29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC", 33: "RU"}
+IBAN = ("(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{c})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+        + ")(?![A-Za-z0-9])")
+PATTERN = "|".join((EMAIL, ADDRESS, DATE, WRITTEN_DATE, IBAN, CARD, PHONE, WORLD_PHONE))
 # Dates from 1900 to 2099 are permuted among themselves.
 FIRST_DAY, DAYS = "1900-01-01", 73049
 
@@ -58,7 +70,7 @@ def permute(left: Column, right: Column, left_size: Column, right_size: Column,
 
 
 def permute_digits(digits: Column, key: str) -> Column:
-    """Another string of as many digits (2 to 18)."""
+    """Another string of as many digits (2 to 36)."""
     def halves(d: Column) -> Column:
         n = F.length(d)
         cut = F.floor(n / 2).cast("int")
@@ -93,12 +105,58 @@ def _address(value: Column, key: str) -> Column:
         ".", *(x.cast("long").cast("string") for h in (m["a"], m["b"]) for x in (F.floor(h / 256), h % 256))))
 
 
-def _date(value: Column, key: str) -> Column:
-    """Permute until the number is a day of the range again; 64 steps leave no other outcome in practice."""
+def _iban_rest(country: Column, check: Column, account: Column) -> Column:
+    """The number that an IBAN stands for, modulo 97: 1 if its check digits are right."""
+    def step(rest: Column, c: Column) -> Column:
+        letter = F.ascii(c) - 55
+        return F.when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + letter) % 97)
+
+    return F.aggregate(F.split(F.concat(account, country, check), ""), F.lit(0), step)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Country and letters stay; the check digits follow from the rest."""
+    def change(plain: Column) -> Column:
+        country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+        new = permute_digits(F.regexp_replace(account, "[^0-9]", ""), key)
+        filled = let(new, lambda d: F.struct(d.alias("digits"), fill_digits(account, d).alias("account")))
+        changed = let(filled, lambda f: fill_digits(value, F.concat(
+            F.lpad((98 - _iban_rest(country, F.lit("00"), f["account"])).cast("string"), 2, "0"), f["digits"])))
+        return F.when(_iban_rest(country, F.substring(plain, 3, 2), account) == 1, changed).otherwise(value)
+
+    return let(F.replace(value, F.lit(" "), F.lit("")), change)
+
+
+def _written_date(value: Column, key: str) -> Column:
+    """Read with the day first where that gives a date, else with the month first; the result reads the same way."""
+    def change(p: Column) -> Column:
+        month_first = p[1].cast("int") > 12
+        two = lambda x: F.lpad(x, 2, "0")
+        iso = F.concat_ws("-", p[2], two(F.when(month_first, p[0]).otherwise(p[1])), two(F.when(month_first, p[1]).otherwise(p[0])))
+        short = (F.length(p[0]) == 1) | (F.length(p[1]) == 1)
+        mark = F.regexp_extract(value, "[./-]", 0)
+
+        def write(new: Column) -> Column:
+            part = lambda at: F.when(short, F.substring(new, at, 2).cast("int").cast("string")).otherwise(F.substring(new, at, 2))
+            return F.concat(F.when(month_first, part(6)).otherwise(part(9)), mark,
+                            F.when(month_first, part(9)).otherwise(part(6)), mark, F.substring(new, 1, 4))
+
+        return let(iso, lambda d: F.when(F.try_to_date(d, "yyyy-MM-dd").between(FIRST_DAY, "2099-12-31"),
+                                         let(_date(d, key, month_first), write)).otherwise(value))
+
+    return let(F.split(value, "[./-]"), change)
+
+
+def _date(value: Column, key: str, late: Column | None = None) -> Column:
+    """Permute until the number is a day of the range again, and where ``late`` one after the 12th of
+    its month; 64 steps leave no other outcome in practice."""
     size = F.lit(271).cast("long")
     day = F.date_diff(F.to_date(value), F.lit(FIRST_DAY).cast("date")).cast("long")
+    fits = lambda d: d < DAYS
+    if late is not None:
+        fits = lambda d: (d < DAYS) & (~late | (F.day(F.date_add(F.lit(FIRST_DAY).cast("date"), d.cast("int"))) > 12))
     turn = lambda d: let(permute(F.floor(d / size), d % size, size, size, key), lambda m: m["a"] * size + m["b"])
-    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), turn(day), lambda d, _: F.when(d < DAYS, d).otherwise(turn(d)))
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), turn(day), lambda d, _: F.when(fits(d), d).otherwise(turn(d)))
     return F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")).cast("string")
 
 
@@ -111,9 +169,14 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(F.lit("u"), F.substring(_keyed(secret + "name", F.lower(value)), 1, 12), F.lit("@d"),
                      F.substring(_keyed(secret + "domain", F.lower(F.substring_index(value, "@", -1))), 1, 8), F.lit(".invalid"))
     phone = F.concat(F.substring(digits, F.lit(1), n - 10), permute_digits(F.substring(digits, n - 9, F.lit(10)), secret + "phone"))
+    world_phone = let(F.length(F.regexp_extract(digits, COUNTRY_CODE, 0)), lambda k: F.concat(
+        F.substring(digits, F.lit(1), k), permute_digits(F.substring(digits, k + 1, n), secret + "phone")))
     return (F.when(value.contains("@"), email)
             .when(value.rlike(f"^{ADDRESS}$"), F.when(F.forall(octets, lambda o: o.cast("int") < 256), _address(value, secret + "address")).otherwise(value))
             .when(value.rlike(f"^{DATE}$"), F.when(F.try_to_date(value, "yyyy-MM-dd").between(FIRST_DAY, "2099-12-31"), _date(value, secret + "date")).otherwise(value))
+            .when(value.rlike(f"^{WRITTEN_DATE}$"), _written_date(value, secret + "date"))
+            .when(value.rlike("^[A-Z]"), _iban(value, secret + "iban"))
+            .when(value.startswith("+"), fill_digits(value, world_phone))
             .when(n >= 14, F.when(luhn(digits), _card(value, digits, secret + "card")).otherwise(value))
             .when(value.rlike(f"^(?:{PHONE})$"), fill_digits(value, phone))
             .when(luhn(digits), _card(value, digits, secret + "card"))

@@ -236,6 +236,28 @@ def test_pseudonyms(spark):
     assert other != new
 
 
+# Numbers and dates are made up or the usual examples of their format.
+def test_pseudonyms_of_european_formats(spark):
+    phones = ["+44 20 7946 0958", "+33 1 42 68 53 00", "+49 30 1234567", "+34 912 345 678", "+33142685300"]
+    dates = ["24.12.1990", "12/24/1990", "1990-12-24", "4.2.1990"]
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606", "ES91 2100 0418 4502 0005 1332"]
+    values = phones + dates + ibans
+    wrong = ["DE88 3704 0044 0532 0130 00", "32.12.1990", "13/13/1990"]
+    rows = [(i, f"at {v} AND so on", None, None, "x") for i, v in enumerate(values + wrong)]
+    out = {r["doc_id"]: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, SCHEMA), "key").collect()}
+    new = {v: out[i]["text"][3:-10] for i, v in enumerate(values + wrong)}
+    for v in values:
+        shape = r"\d{1,2}\.\d{1,2}\.\d{4}" if v == "4.2.1990" else re.sub(r"\d", r"\\d", re.sub(r"([+.])", r"\\\1", v))
+        assert new[v] != v and re.fullmatch(shape, new[v]), (v, new[v])
+    assert all(new[v] == v for v in wrong)
+    assert new[phones[1]].replace(" ", "") == new[phones[4]] and new[phones[4]].startswith("+33")
+    assert new["24.12.1990"].split(".") == new["1990-12-24"].split("-")[::-1]
+    assert int(new["12/24/1990"].split("/")[0]) <= 12 < int(new["12/24/1990"].split("/")[1])
+    for v in ibans:
+        plain = new[v].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_digits_are_permuted(spark):
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     new = [r[0] for r in values.select(pseudonyms.permute_digits(F.col("d"), "k")).collect()]

@@ -23,9 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates."""
-    dropped = near_texts.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each class of near-duplicates.
+
+    Ids may be missing or repeated, so rows are told apart by a key of their own. It is written
+    first, as it could differ when worked out again.
+    """
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    dropped = near_texts.near_duplicates(rows, id_col="__row").where("NOT kept").select("__row")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -72,6 +72,15 @@ def test_near_texts_equal_brute_force(spark, monkeypatch):
     assert near_texts.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (2, text("b")), (None, text("c")), (None, text("c")),
+            (3, text("d")), (3, text("e")), (0, text("e") + " more"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["text"] or "-")[0] for r in kept) == ["-", "-", "a", "b", "c", "d", "e"]
+
+
 @pytest.mark.parametrize("power", [0.0, 1.0])
 def test_signatures_estimate_probability_jaccard(power):
     a = {i: 1 + i % 3 for i in range(60)}

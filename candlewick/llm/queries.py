@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import (language_id, mixing, near_texts, near_vectors, packing, passage_quality, pseudonyms,
-                            quality_rules, secret_scan, toxicity)
+                            quality_rules, repeated_passages, secret_scan, toxicity)
 from candlewick.llm.staging import crc_fold
 from candlewick.sources.tables import read_table
 
@@ -94,3 +94,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = crc_fold("doc_id", 5) == 0
     model = passage_quality.train(docs, read_table(spark, root, "labels"), rows=~held_out)
     return passage_quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the passages of 35 words or more that occur more than once."""
+    docs = read_table(spark, root, "documents").select("doc_id", repeated_passages.text_key("text").alias("key"), "text")
+    kept = (repeated_passages.distinct_texts_kept(docs)
+            .select("key", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+    none = F.lit(0).cast("long")
+    return (docs.select("doc_id", "key").join(kept, "key", "left")
+            .select("doc_id", F.coalesce("n_words", none).alias("n_words"), F.coalesce("n_removed", none).alias("n_removed"),
+                    F.coalesce("kept_sha256", F.sha2(F.lit(""), 256)).alias("kept_sha256")))

@@ -118,6 +118,12 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, BATCH_ROWS)
 
 
+def row_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches, one after another."""
+    for batch in slices(batches):
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 def map_texts(df: DataFrame, text_col: str, fields: Sequence[T.StructField],
               make: Callable[[], Callable[[Sequence[str | None]], dict[str, object]]],
               keep: Sequence[str]) -> DataFrame:

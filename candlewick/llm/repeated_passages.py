@@ -81,13 +81,13 @@ def _find_super_kmers(texts: DataFrame, window: int, gram: int) -> DataFrame:
                      pa.array(n.astype(np.int32)), pa.array(minimiser)], names=["key", "start", "n", "minimiser"])
                 at += len(block)
 
-    return texts.select("key", "text").mapInArrow(run, "key binary, start int, n int, minimiser long")
+    return texts.mapInArrow(run, "key binary, start int, n int, minimiser long")
 
 
 def _pack(texts: DataFrame, window: int) -> DataFrame:
     """The strings, or single windows, that travel to the buckets."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, text, found in row_tuples(batches):
+        for key, text, _, found in row_tuples(batches):
             words = text.split()
             for s in found:
                 if not s["crowded"]:
@@ -185,15 +185,17 @@ def distinct_texts_kept(docs: DataFrame, text_col: str = "text", window: int = W
     ``kept`` joins the remaining words by one space. A text of fewer than ``window`` words
     stays whole. Null texts have no row.
     """
+    # Every branch below reads all columns of this table and its key is never null, so that Spark shuffles the texts once.
     texts = (docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL")
-             .groupBy(text_key("text").alias("key")).agg(F.first("text").alias("text"), F.count("*").alias("copies")))
+             .groupBy(F.coalesce(text_key("text"), F.lit(b"")).alias("key"))
+             .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
     strings = _find_super_kmers(texts, window, gram)
     shared = strings.groupBy("minimiser").agg(F.count("*").alias("times")).where("times > 1")
     wanted = (strings.join(shared, "minimiser")
               .select("key", F.struct("start", "n", "minimiser", (F.col("times") > crowded).alias("crowded")).alias("string"))
               .groupBy("key").agg(F.collect_list("string").alias("strings")))
     binary = texts.withColumn("text", F.col("text").cast("binary"))
-    packed = _pack(binary.join(wanted, "key").select("key", "text", "strings"), window)
+    packed = _pack(binary.join(wanted, "key").select("key", "text", "copies", "strings"), window)
     spans = (_count_windows(packed, window).groupBy("key")
              .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
     return _remove(binary.join(spans, "key", "left").select("key", "text", "copies", "spans"), window)

@@ -190,8 +190,11 @@ def distinct_texts_kept(docs: DataFrame, text_col: str = "text", window: int = W
              .groupBy(F.coalesce(text_key("text"), F.lit(b"")).alias("key"))
              .agg(F.first("text").alias("text"), F.count("*").alias("copies")))
     strings = _find_super_kmers(texts, window, gram)
-    shared = strings.groupBy("minimiser").agg(F.count("*").alias("times")).where("times > 1")
-    wanted = (strings.join(shared, "minimiser")
+    # The counts get a key of their own: joined by the key they were grouped by, they would be counted and
+    # joined in one stage, in which Spark doesn't split crowded minimisers over tasks.
+    shared = (strings.groupBy("minimiser").agg(F.count("*").alias("times")).where("times > 1")
+              .select(F.bitwise_not("minimiser").alias("counted"), "times"))
+    wanted = (strings.join(shared, F.bitwise_not("minimiser") == F.col("counted"))
               .select("key", F.struct("start", "n", "minimiser", (F.col("times") > crowded).alias("crowded")).alias("string"))
               .groupBy("key").agg(F.collect_list("string").alias("strings")))
     binary = texts.withColumn("text", F.col("text").cast("binary"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import (language_id, mixing, near_texts, near_vectors, packing, passage_quality, pseudonyms,
-                            quality_rules, repeated_passages, secret_scan, toxicity)
+                            periodic_runs, quality_rules, repeated_passages, secret_scan, toxicity)
 from candlewick.llm.staging import crc_fold
 from candlewick.sources.tables import read_table
 
@@ -105,3 +105,16 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     return (docs.select("doc_id", "key").join(kept, "key", "left")
             .select("doc_id", F.coalesce("n_words", none).alias("n_words"), F.coalesce("n_removed", none).alias("n_removed"),
                     F.coalesce("kept_sha256", F.sha2(F.lit(""), 256)).alias("kept_sha256")))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with digests of all its runs and of its collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    rows = found.withColumn("__longest", longest)
+    length, start, period = (rows["__longest"][c] for c in ("length", "col2", "col3"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-start).alias("start"), length.alias("length"),
+                       (-period).alias("period"), F.floor(1000 * length / -period).alias("exponent_milli"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                       F.sha2("collapsed", 256).alias("collapsed_sha256"))

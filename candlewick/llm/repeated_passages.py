@@ -12,7 +12,8 @@ ones side by side. Three things keep the work small and even:
 * Texts are told apart by a digest, so copies of a whole text are handled once.
 * A minimiser found only once can't lead to a repeat, so its string never travels.
 * The windows of a crowded minimiser travel one by one, as digests, to buckets of
-  their own. They are compared as a stream, which needs no memory however many there are.
+  their own, equal ones of a text as one row. They are compared as a stream, which needs
+  no memory however many there are.
 """
 
 from __future__ import annotations
@@ -89,19 +90,22 @@ def _pack(texts: DataFrame, window: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, text, _, found in row_tuples(batches):
             words = text.split()
+            single: dict[bytes, list[int]] = {}
             for s in found:
                 if not s["crowded"]:
-                    yield s["minimiser"], False, b" ".join(words[s["start"]:s["start"] + s["n"] + window - 1]), key, s["start"]
+                    yield s["minimiser"], False, b" ".join(words[s["start"]:s["start"] + s["n"] + window - 1]), key, [s["start"]]
                     continue
                 for start in range(s["start"], s["start"] + s["n"]):
                     digest = blake2b(b" ".join(words[start:start + window]), digest_size=16).digest()
-                    yield int.from_bytes(digest[:8], "little", signed=True), True, digest, key, start
+                    single.setdefault(digest, []).append(start)
+            for digest, starts in single.items():
+                yield int.from_bytes(digest[:8], "little", signed=True), True, digest, key, starts
 
-    return texts.mapInArrow(_batched(pack, _PACKED), "bucket long, single boolean, packed binary, key binary, start int")
+    return texts.mapInArrow(_batched(pack, _PACKED), "bucket long, single boolean, packed binary, key binary, starts array<int>")
 
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("single", pa.bool_()), ("packed", pa.binary()), ("key", pa.binary()),
-                     ("start", pa.int32())])
+                     ("starts", pa.list_(pa.int32()))])
 _SPANS = pa.schema([("key", pa.binary()), ("start", pa.int32()), ("n", pa.int32())])
 _KEPT = pa.schema([("key", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
@@ -122,40 +126,47 @@ def _batched(make, schema: pa.Schema, size: int = 5000):
 
 
 def _cut(strings: Iterator[tuple], window: int) -> Iterator[tuple]:
-    for _, _, packed, key, start in strings:
+    for _, _, packed, key, starts in strings:
         words = packed.split(b" ")
         for i in range(len(words) - window + 1):
-            yield b" ".join(words[i:i + window]), key, start + i
+            yield b" ".join(words[i:i + window]), key, [starts[0] + i]
 
 
 def _repeated(windows: Iterator[tuple]) -> Iterator[tuple]:
-    """Text and place of every window that equals a neighbour in sorted order."""
+    """Text and places of every window that occurs twice or more; equal windows come side by side."""
     for _, same in groupby(windows, key=itemgetter(0)):
         first, second = next(same), next(same, None)
-        if second is not None:
+        if second is not None or len(first[2]) > 1:
             yield first[1:]
+        if second is not None:
             yield second[1:]
             for more in same:
                 yield more[1:]
 
 
+def _stretches(places: Iterator[tuple]) -> Iterator[tuple]:
+    """Join consecutive places of a text: text, first place, number of places."""
+    key, start, n = None, 0, 0
+    for k, s in places:
+        if k == key and s == start + n:
+            n += 1
+            continue
+        if n:
+            yield key, start, n
+        key, start, n = k, s, 1
+    if n:
+        yield key, start, n
+
+
 def _count_windows(packed: DataFrame, window: int) -> DataFrame:
     """Stretches of repeated windows, from the sorted contents of each bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (_, single), strings in groupby(row_tuples(batches), key=itemgetter(0, 1)):
             if single:
-                yield from ((key, start, 1) for key, start in _repeated(s[2:] for s in strings))
-                continue
-            key, start, n = None, 0, 0
-            for k, s in sorted(_repeated(sorted(_cut(strings, window)))):
-                if k == key and s == start + n:
-                    n += 1
-                    continue
-                if n:
-                    yield key, start, n
-                key, start, n = k, s, 1
-            if n:
-                yield key, start, n
+                for key, starts in _repeated(s[2:] for s in strings):
+                    yield from _stretches((key, start) for start in sorted(starts))
+            else:
+                yield from _stretches(sorted((key, starts[0]) for key, starts in _repeated(sorted(_cut(strings, window)))))
 
     return (packed.repartition("bucket").sortWithinPartitions("bucket", "single", "packed")
             .mapInArrow(_batched(count, _SPANS), "key binary, start int, n int"))

@@ -7,13 +7,19 @@ Each function takes the session and the folder that holds ``documents``,
 from __future__ import annotations
 
 import os
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from candlewick.llm import (language_id, mixing, near_texts, near_vectors, packing, passage_quality, pseudonyms,
+from candlewick.llm import (conversation_repair, language_id, mixing, near_texts, near_vectors, packing, passage_quality, pseudonyms,
                             periodic_runs, quality_rules, repeated_passages, secret_scan, toxicity)
-from candlewick.llm.staging import crc_fold
+from candlewick.llm.staging import crc_fold, stage
+from candlewick.llm.text_arrays import arrow_rows, row_tuples
 from candlewick.sources.tables import read_table
 
 #: Setting that holds the key of the pseudonyms; the default is for trials only.
@@ -118,3 +124,25 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
                        (-period).alias("period"), F.floor(1000 * length / -period).alias("exponent_milli"),
                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_report(turns: DataFrame) -> DataFrame:
+    """Faults, repair cost and edits of every conversation, with a digest of its repaired turns."""
+    repairs = stage(conversation_repair.find_repairs(turns), "conversation-repairs")
+    repaired = conversation_repair.apply_repairs(turns, repairs)
+    schema = T.StructType([repaired.schema["conversation"], T.StructField("repaired_sha256", T.StringType())])
+
+    def digest(batches):
+        # SHA-256 takes its input in order, so the turns of a conversation pass through one task, as a stream.
+        for conversation, found in groupby(row_tuples(batches), key=itemgetter(0)):
+            total = sha256()
+            for i, (_, role, text) in enumerate(found):
+                total.update(f"{chr(10) if i else ''}{role}:{text}".encode())
+            yield conversation, total.hexdigest()
+
+    digests = (repaired.repartition("conversation").sortWithinPartitions("conversation", "part", "place")
+               .select("conversation", "role", "text").mapInArrow(arrow_rows(digest, to_arrow_schema(schema)), schema))
+    return (repairs.join(digests.withColumnRenamed("conversation", "__c"), F.col("conversation").eqNullSafe(F.col("__c")), "left")
+            .select(F.col("conversation").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost",
+                    F.array_join(F.transform("parts", lambda p: p["edits"]), "").alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.text_arrays import TextBlock, blocks, mix, row_tuples, runs, slices
+from candlewick.llm.text_arrays import TextBlock, arrow_rows, blocks, mix, row_tuples, runs, slices
 
 WINDOW = 35
 GRAM = 10  # words of a minimiser
@@ -101,7 +101,7 @@ def _pack(texts: DataFrame, window: int) -> DataFrame:
             for digest, starts in single.items():
                 yield int.from_bytes(digest[:8], "little", signed=True), True, digest, key, starts
 
-    return texts.mapInArrow(_batched(pack, _PACKED), "bucket long, single boolean, packed binary, key binary, starts array<int>")
+    return texts.mapInArrow(arrow_rows(pack, _PACKED), "bucket long, single boolean, packed binary, key binary, starts array<int>")
 
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("single", pa.bool_()), ("packed", pa.binary()), ("key", pa.binary()),
@@ -110,21 +110,6 @@ _SPANS = pa.schema([("key", pa.binary()), ("start", pa.int32()), ("n", pa.int32(
 _KEPT = pa.schema([("key", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
 
-def _batched(make, schema: pa.Schema, size: int = 5000):
-    """Turn a generator of tuples into one of Arrow batches."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for row in make(batches):
-            rows.append(row)
-            if len(rows) == size:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    return run
-
-
 def _cut(strings: Iterator[tuple], window: int) -> Iterator[tuple]:
     for _, _, packed, key, starts in strings:
         words = packed.split(b" ")
@@ -169,7 +154,7 @@ def _count_windows(packed: DataFrame, window: int) -> DataFrame:
                 yield from _stretches(sorted((key, starts[0]) for key, starts in _repeated(sorted(_cut(strings, window)))))
 
     return (packed.repartition("bucket").sortWithinPartitions("bucket", "single", "packed")
-            .mapInArrow(_batched(count, _SPANS), "key binary, start int, n int"))
+            .mapInArrow(arrow_rows(count, _SPANS), "key binary, start int, n int"))
 
 
 def _remove(texts: DataFrame, window: int) -> DataFrame:
@@ -185,7 +170,7 @@ def _remove(texts: DataFrame, window: int) -> DataFrame:
             kept = words if keep.all() else [words[i] for i in np.flatnonzero(keep)]
             yield key, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")
 
-    return texts.mapInArrow(_batched(remove, _KEPT, 500), "key binary, n_words long, n_removed long, kept string")
+    return texts.mapInArrow(arrow_rows(remove, _KEPT, 500), "key binary, n_words long, n_removed long, kept string")
 
 
 def distinct_texts_kept(docs: DataFrame, text_col: str = "text", window: int = WINDOW, gram: int = GRAM,

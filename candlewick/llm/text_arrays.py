@@ -9,6 +9,7 @@ sums per text are array operations rather than Python loops over words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +125,17 @@ def row_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def arrow_rows(make: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: pa.Schema,
+               size: int = BATCH_ROWS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` from one that yields rows as tuples."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = make(batches)
+        while some := list(islice(rows, size)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
+
+    return run
+
+
 def map_texts(df: DataFrame, text_col: str, fields: Sequence[T.StructField],
               make: Callable[[], Callable[[Sequence[str | None]], dict[str, object]]],
               keep: Sequence[str]) -> DataFrame:

@@ -30,6 +30,19 @@ def json_text(value: str | Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+# How numbers, booleans, arrays and objects look once they were read as text.
+_NOT_TEXT = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
+
+
+def text_field(field: str | Column, name: str, text: str | Column) -> Column:
+    """``field``, read as a string from the JSON object ``text``, if it is a JSON string there, else null.
+
+    Only values that could be something else are looked up again with their type.
+    """
+    read = _col(field)
+    return F.when(read.rlike(_NOT_TEXT), json_text(json_object(text, f"struct<{name}:variant>")[0][name])).otherwise(read)
+
+
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one complete JSON object and nothing else."""
     return json_object(text, "map<string,string>")[0].isNotNull()

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.functions.time import utc_date
 from candlewick.operators import candles as C
@@ -21,8 +22,8 @@ from candlewick.operators import snapshots as S
 from candlewick.operators.decode import coin_ticks_of, fx_ticks_of, parse_coin_messages, rejects_of
 from candlewick.operators.pricing import price_ticks
 from candlewick.plans import inputs
-from candlewick.plans.tables import merge_into, overwrite_table, read_back, replace_days, table_exists
-from candlewick.schemas import CANDLE_COLUMNS, COIN_FIELDS, MARKET_CAP_COLUMNS, PRICED_TICK
+from candlewick.plans.tables import merge_into, overwrite_table, read_back, read_or_empty, replace_days, table_exists
+from candlewick.schemas import CANDLE, CANDLE_COLUMNS, COIN_FIELDS, COIN_TICK, ENVELOPE, MARKET_CAP, MARKET_CAP_COLUMNS, PRICED_TICK
 from candlewick.session import run_folder
 from candlewick.sources.tables import read_table, stream_table
 from candlewick.streaming import live, publish
@@ -59,7 +60,7 @@ def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or run_folder(spark, "stream_dedupe")
     ticks = coin_ticks_of(parse_coin_messages(stream_table(spark, root, "coin_messages")))
     live.live_first_ticks(ticks, f"{out}/ticks", f"{out}/_checkpoints/ticks")
-    return spark.read.parquet(f"{out}/ticks").select(*POSITION, *COIN_FIELDS)
+    return read_or_empty(spark, f"{out}/ticks", ticks.schema).select(*POSITION, *COIN_FIELDS)
 
 
 def tick_archive_streams(spark: SparkSession, root: str, delay: str = live.WATERMARK):
@@ -91,7 +92,7 @@ def stream_candles(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or run_folder(spark, "stream_candles")
     ticks = archive_tick_stream(spark, root, out)
     live.live_candles(stream_tick_table(spark, ticks), f"{out}/candles", f"{out}/_checkpoints/candles")
-    return spark.read.parquet(f"{out}/candles").select(*CANDLE_COLUMNS)
+    return read_or_empty(spark, f"{out}/candles", CANDLE).select(*CANDLE_COLUMNS)
 
 
 def stream_market_cap(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def stream_market_cap(spark: SparkSession, root: str, out: str | None = None) ->
     ticks = archive_tick_stream(spark, root, out)
     live.live_market_cap(stream_tick_table(spark, ticks), f"{out}/market_cap_coins", f"{out}/market_cap",
                          f"{out}/_checkpoints/market_cap")
-    return spark.read.parquet(f"{out}/market_cap").select(*MARKET_CAP_COLUMNS)
+    return read_or_empty(spark, f"{out}/market_cap", MARKET_CAP).select(*MARKET_CAP_COLUMNS)
 
 
 def stream_latest_price(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -116,7 +117,8 @@ def stream_decode_validate(spark: SparkSession, root: str, out: str | None = Non
     out = out or run_folder(spark, "stream_decode")
     publish.decode_validate(stream_table(spark, root, "coin_messages"), f"{out}/ticks", f"{out}/quarantine",
                             f"{out}/_checkpoints/decode")
-    return spark.read.parquet(f"{out}/ticks").select(*POSITION, *COIN_FIELDS)
+    schema = T.StructType([f for f in ENVELOPE if f.name in POSITION] + COIN_TICK.fields)
+    return read_or_empty(spark, f"{out}/ticks", schema).select(*POSITION, *COIN_FIELDS)
 
 
 def stream_fx_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.functions.text import is_json_object, json_object, json_text
+from candlewick.functions.text import is_json_object, json_object, text_field
 from candlewick.functions.time import parse_instant
 from candlewick.schemas import COIN_FIELDS, COIN_WIRE, FX_FIELDS, FX_WIRE
 
@@ -38,11 +38,10 @@ def _parse(messages: DataFrame, wire, fields: list[str], time_field: str) -> Dat
     # Spark would otherwise rewrite field accesses into one parse per field.
     envelope = [c for c in ENVELOPE_COLUMNS if c in messages.columns]
     text = F.col("value").cast("string")
-    # Text fields are read as variants, which tell a JSON string from a number or an object.
     texts = {f.name for f in wire if isinstance(f.dataType, T.StringType)}
-    schema = ",".join(f"{f.name}:{'variant' if f.name in texts else f.dataType.simpleString()}" for f in wire)
-    wide = messages.select(*envelope, F.inline_outer(json_object(text, f"struct<{schema}>")))
-    typed = [(parse_instant(json_text(f)) if f == time_field else json_text(f) if f in texts else F.col(f)).alias(f)
+    wide = messages.select(*envelope, F.inline_outer(json_object(text, wire.simpleString())))
+    # The pattern of an instant already tells text from other values.
+    typed = [(parse_instant(f) if f == time_field else text_field(f, f, text) if f in texts else F.col(f)).alias(f)
              for f in fields]
     out = wide.select(*envelope, *typed)
     reason = (F.when(_all_present(fields), F.lit(None).cast("string"))

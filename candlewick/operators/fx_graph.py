@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import decimal_double
+from candlewick.functions.text import json_object, json_text
 from candlewick.schemas import FX_BODY
 
 
@@ -27,10 +28,10 @@ def market_edges(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = (snapshots.where(F.col("status") == 200)
               .groupBy("fetched_at", "body").agg(F.count(F.lit(1)).alias("copies"))
               .withColumn("sid", F.sha2(F.concat_ws("|", F.col("fetched_at").cast("string"), F.col("body")), 256)))
-    symbols = F.from_json("body", FX_BODY)["result"]["symbols"]
-    markets = (usable.select("sid", F.explode(symbols).alias("k", "m"))
-               .select("sid", F.col("m.symbol").alias("symbol"), F.col("m.baseAsset").alias("b"),
-                       F.col("m.quoteAsset").alias("q"), decimal_double(F.col("m.stats.lastPrice")).alias("p"))
+    markets = (usable.select("sid", F.explode(json_object("body", FX_BODY.simpleString())).alias("body"))
+               .select("sid", F.explode("body.result.symbols").alias("k", "m"))
+               .select("sid", json_text("m.symbol").alias("symbol"), json_text("m.baseAsset").alias("b"),
+                       json_text("m.quoteAsset").alias("q"), decimal_double(json_text("m.stats.lastPrice")).alias("p"))
                .where(F.col("b").isNotNull() & F.col("q").isNotNull() & (F.col("p") > 0)))
     rate = F.col("p")
     both = (markets.select("sid", "symbol", F.col("b").alias("src"), F.col("q").alias("dst"), rate.alias("rate"))

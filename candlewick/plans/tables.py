@@ -96,6 +96,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The table at ``path``; no rows if nothing was written yet."""
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                partition_cols: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
     """Upsert ``updates`` into a partitioned table without rewriting untouched partitions.

@@ -54,14 +54,15 @@ SNAPSHOT = T.StructType([
 
 # Fields of a listings response body that the engine reads. Numbers are read as
 # doubles, so a quoted number is null; cmc_rank is read as an integer, so a
-# fractional or quoted rank is null.
+# fractional or quoted rank is null. Names and text prices are read as variants,
+# which tell text from numbers.
 LISTING_QUOTE = T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("market_cap", T.DoubleType()),
     T.StructField("last_updated", T.StringType()),
 ])
 LISTING = T.StructType([
-    T.StructField("symbol", T.StringType()),
+    T.StructField("symbol", T.VariantType()),
     T.StructField("cmc_rank", T.LongType()),
     T.StructField("quote", T.MapType(T.StringType(), LISTING_QUOTE)),
 ])
@@ -69,10 +70,10 @@ LISTINGS_BODY = T.StructType([T.StructField("data", T.ArrayType(LISTING))])
 
 # Fields of an FX exchange response body that the engine reads.
 FX_MARKET = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("baseAsset", T.StringType()),
-    T.StructField("quoteAsset", T.StringType()),
-    T.StructField("stats", T.StructType([T.StructField("lastPrice", T.StringType())])),
+    T.StructField("symbol", T.VariantType()),
+    T.StructField("baseAsset", T.VariantType()),
+    T.StructField("quoteAsset", T.VariantType()),
+    T.StructField("stats", T.StructType([T.StructField(c, T.VariantType()) for c in ("lastPrice", "bidPrice", "askPrice")])),
 ])
 FX_BODY = T.StructType([
     T.StructField("result", T.StructType([
@@ -90,6 +91,11 @@ CANDLE_COLUMNS = ["base", "quote", "window_start", "window_end", "open_price", "
 
 MARKET_CAP_COLUMNS = ["cmp_last_updated", "cmp_quote", "total_market_cap", "partition_key"]
 
+CANDLE = ("base string, quote string, window_start timestamp, window_end timestamp, open_price double, "
+          "close_price double, max_price double, min_price double, avg_price double, partition_key date")
+
+MARKET_CAP = "cmp_last_updated timestamp, cmp_quote string, total_market_cap double, partition_key date"
+
 # The tick table as stored: partitioned by UTC day and coin. Reading it with
 # this schema keeps partition values typed as written (a coin symbol that
 # looks like a number stays text).

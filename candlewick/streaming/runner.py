@@ -11,7 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 
 @dataclass
 class RunReport:
-    """What one run of a streaming query did, from its progress events."""
+    """What one run of a streaming query did, from its progress events.
+
+    The run is over when the report is made; ``complete`` is false if events were still missing then.
+    """
 
     name: str
     batches: int = 0
@@ -19,6 +22,7 @@ class RunReport:
     dropped_late: int = 0
     first_watermark: str | None = None
     watermark: str | None = None
+    complete: bool = True
 
 
 class Progress(StreamingQueryListener):
@@ -59,8 +63,7 @@ def run_available(writer: DataStreamWriter, name: str) -> RunReport:
         query: StreamingQuery = writer.queryName(name).trigger(availableNow=True).start()
         query.awaitTermination()
         # Events come in order but later than the end of the query.
-        if not progress.ended.wait(60):
-            raise TimeoutError(f"the progress of stream {name} did not arrive")
+        progress.report.complete = progress.ended.wait(60)
     finally:
         streams.removeListener(progress)
     return progress.report

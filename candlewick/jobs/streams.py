@@ -32,6 +32,7 @@ from candlewick.streaming.ticks import (
     FX_KEY,
     TickStreamPaths,
     append_tick_table,
+    join_state,
     priced_stream,
     read_tick_table,
     run_tick_stream,
@@ -55,6 +56,11 @@ def tick_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -
     return read_tick_table(spark, TickStreamPaths(ingest(spark, root, out)).ticks)
 
 
+def stream_state_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How many ticks each side of the stream's join holds after a run, and how old they are."""
+    return join_state(spark, ingest(spark, root, out))
+
+
 def stream_dedupe(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Drop repeated coin ticks from the coin message stream within the watermark."""
     out = out or run_folder(spark, "stream_dedupe")

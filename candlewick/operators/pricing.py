@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import to_float32
@@ -11,15 +13,16 @@ from candlewick.operators.band_join import band_join
 from candlewick.schemas import PRICED_COLUMNS
 
 
-def cross_rate(pairs: DataFrame) -> DataFrame:
+def cross_rate(pairs: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Coin/USDT times USDT/quote gives coin/quote; day key from FX time.
 
-    The pair symbols are dropped, as the tick table does not keep them.
+    The pair symbols are dropped, as the tick table does not keep them. ``keep`` adds columns.
     """
     return pairs.select(
         *[c for c in PRICED_COLUMNS if c not in ("base_price_tmn", "partition_key")],
         (F.col("cmp_price") * F.col("wallex_price")).alias("base_price_tmn"),
         utc_date("wallex_last_updated").alias("partition_key"),
+        *keep,
     )
 
 

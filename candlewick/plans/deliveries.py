@@ -26,8 +26,9 @@ from candlewick.operators.candles import candles
 from candlewick.operators.compaction import keep_first, keep_latest
 from candlewick.operators.market_cap import total_market_cap
 from candlewick.operators.pricing import cross_rate
-from candlewick.plans.tables import merge_into, overwrite_table, read_or_empty, table_exists
+from candlewick.plans.tables import read_or_empty, replace_partitions
 from candlewick.schemas import CANDLE, PRICED_COLUMNS, PRICED_TICK
+from candlewick.session import run_folder
 
 COIN_KEY = ["cmp_base", "cmp_quote", "cmp_last_updated"]
 FX_KEY = ["wallex_base", "wallex_quote", "wallex_last_updated"]
@@ -43,11 +44,18 @@ def _log(spark: SparkSession, path: str, schema, days: Sequence, day_col: str, d
             .where(F.col(day_col).isin(list(days)) & (F.col("delivery") <= F.lit(delivery).cast("date"))))
 
 
-def _upsert(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    if table_exists(rows.sparkSession, path):
-        merge_into(rows.sparkSession, path, rows, keys, ["partition_key"])
-    else:
-        overwrite_table(rows, path, ["partition_key"])
+def _log_changes(rows: DataFrame, out: str, table: str, keys: Sequence[str], delivery: str) -> DataFrame:
+    """Write what a delivery changed in a table to its log, and then to the table's days with changes."""
+    spark, path = rows.sparkSession, f"{out}/{table}"
+    rows.write.mode("overwrite").parquet(f"{path}_changes/delivery={delivery}")
+    rows = spark.read.schema(rows.schema).parquet(f"{path}_changes/delivery={delivery}")
+    days = [r[0] for r in rows.select("partition_key").distinct().collect()]
+    if days:
+        old = read_or_empty(spark, path, rows.schema).where(F.col("partition_key").isin(days)).select(*rows.columns)
+        merged = run_folder(spark, "merged")
+        old.join(rows, list(keys), "left_anti").unionByName(rows).write.parquet(merged)
+        replace_partitions(spark.read.schema(rows.schema).parquet(merged), path, ["partition_key"])
+    return rows
 
 
 def take_delivery(coin: DataFrame, fx: DataFrame, delivery: str, out: str) -> DataFrame:
@@ -64,7 +72,9 @@ def take_delivery(coin: DataFrame, fx: DataFrame, delivery: str, out: str) -> Da
         ticks.write.mode("overwrite").partitionBy("day").parquet(f"{out}/{name}/delivery={delivery}")
     # Ticks near midnight also touch pairs, and totals, of the day beside theirs.
     near = F.expr(f"INTERVAL {2 * TOLERANCE_S} SECONDS")
-    times = coin.select(F.col("cmp_last_updated").alias("t")).unionByName(fx.select(F.col("wallex_last_updated").alias("t")))
+    taken = lambda ticks, name: spark.read.schema(ticks.schema).parquet(f"{out}/{name}/delivery={delivery}")
+    times = (taken(coin, "coin_ticks").select(F.col("cmp_last_updated").alias("t"))
+             .union(taken(fx, "fx_ticks").select("wallex_last_updated")))
     days = [r[0] for r in times.select(F.explode(F.array(utc_date(F.col("t") - near), utc_date(F.col("t") + near)))).distinct().collect()]
 
     is_new = F.col("delivery") == F.lit(delivery).cast("date")
@@ -90,16 +100,12 @@ def take_delivery(coin: DataFrame, fx: DataFrame, delivery: str, out: str) -> Da
     window = window_start("wallex_last_updated", 10).alias("window")
     windows = changed.where("new_price").select("cmp_base", "wallex_quote", window).distinct()
     touched = current.withColumn("window", window).join(windows, ["cmp_base", "wallex_quote", "window"], "left_semi")
-    log = f"{out}/candle_changes"
-    candles(touched).write.mode("overwrite").parquet(f"{log}/delivery={delivery}")
-    new_candles = candle_changes(spark, out).where(is_new).drop("delivery")
     instants = changed.where("new_cap").select("cmp_last_updated", "cmp_quote").distinct()
-    _upsert(new_candles, f"{out}/candles", ["base", "quote", "window_start"])
-    _upsert(total_market_cap(current.join(instants, ["cmp_last_updated", "cmp_quote"], "left_semi")),
-            f"{out}/market_cap", ["cmp_last_updated", "cmp_quote"])
-    return new_candles
+    totals = total_market_cap(current.join(instants, ["cmp_last_updated", "cmp_quote"], "left_semi"))
+    _log_changes(totals, out, "market_cap", ["cmp_last_updated", "cmp_quote"], delivery)
+    return _log_changes(candles(touched), out, "candles", ["base", "quote", "window_start"], delivery)
 
 
 def candle_changes(spark: SparkSession, out: str) -> DataFrame:
     """Every change of a candle, as it stood after the delivery that changed it."""
-    return read_or_empty(spark, f"{out}/candle_changes", f"{CANDLE}, delivery date")
+    return read_or_empty(spark, f"{out}/candles_changes", f"{CANDLE}, delivery date")

@@ -10,7 +10,7 @@ from candlewick.session import run_folder
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.live import read_latest, upsert_latest
 from candlewick.streaming.runner import run_available
-from candlewick.streaming.ticks import TickStreamPaths, read_tick_table, run_tick_stream
+from candlewick.streaming.ticks import TickStreamPaths, read_tick_table, repair_late_ticks, run_tick_stream
 
 
 def test_stream_dedupe_equals_batch(spark, data_dir):
@@ -77,3 +77,35 @@ def test_report_counts_every_micro_batch(spark):
     writer = stream.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(lambda df, i: seen.append(df.count()))
     report = run_available(writer, "many_batches")
     assert report.input_rows == 120 and report.batches >= len(seen) > 100
+
+
+def test_late_ticks_are_kept_and_repaired(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    landing, out = run_folder(spark, "landing"), run_folder(spark, "ticks")
+    cutoff = dt.datetime(2026, 3, 4)
+    logs = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in ("coin_messages", "fx_messages")}
+    for early in (True, False):
+        for name, df in logs.items():
+            df.where((F.col("timestamp") < cutoff) == early).write.mode("append").parquet(f"{landing}/{name}")
+        run_tick_stream(*(stream_table(spark, root, name, path=f"{landing}/{name}") for name in logs), out, keep_late=True)
+    full = streams.tick_stream_ingest(spark, root)
+    for _ in range(2):
+        repaired = repair_late_ticks(spark, out)
+        rows = repaired.drop("is_repair")
+        assert rows.exceptAll(full).count() == 0 and full.exceptAll(rows).count() == 0
+    # Which pairs are repairs follows from the messages alone.
+    late = {}
+    for name, ticks, time in (("coin_messages", message_jobs.decode_coin_messages, "cmp_last_updated"),
+                              ("fx_messages", message_jobs.decode_fx_messages, "wallex_last_updated")):
+        keys = ["cmp_base", "cmp_quote"] if "coin" in name else ["wallex_base", "wallex_quote"]
+        rows = ticks(spark, root).join(logs[name].select("partition", "offset", "timestamp"), ["partition", "offset"]).collect()
+        first = {}
+        for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
+            first.setdefault((*(r[k] for k in keys), r[time]), r)
+        newest = max(r[time] for r in rows if r.timestamp < cutoff)
+        late[time] = {k for k, r in first.items() if r.timestamp >= cutoff and r[time] < newest - dt.timedelta(minutes=10)}
+    found = repaired.collect()
+    assert any(r.is_repair for r in found)
+    for r in found:
+        coin, fx = (r.cmp_base, r.cmp_quote, r.cmp_last_updated), (r.wallex_base, r.wallex_quote, r.wallex_last_updated)
+        assert r.is_repair == (coin in late["cmp_last_updated"] or fx in late["wallex_last_updated"])

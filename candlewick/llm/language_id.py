@@ -9,7 +9,6 @@ score per language against the rest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ from candlewick.llm.text_arrays import TextBlock, blocks, map_texts
 LENGTHS = (1, 2, 3, 4)
 BITS = 14  # n-grams are hashed to 2**BITS places
 ROWS = 256  # texts in one matrix product
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 
@@ -88,7 +86,7 @@ class LanguageModel:
                 names += [self.languages[i] for i in best]
                 scores += share[np.arange(len(best)), best].tolist()
         for i, text in enumerate(texts):
-            if not text or not LETTER.search(text):
+            if not text or not any(map(str.isalpha, text)):
                 names[i], scores[i] = UNKNOWN, 0.0
         return {"lang_pred": names, "score": scores}
 
@@ -122,7 +120,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     ids = sample_ids(known.select(id_col, lang_col), id_col, [lang_col], per_language).select(id_col)
     rows = (known.select(id_col, text_col, lang_col).join(F.broadcast(ids), id_col, "left_semi")
             .toPandas().sort_values([id_col, text_col]))
-    rows = rows[np.array([bool(LETTER.search(t)) for t in rows[text_col]], bool)]
+    rows = rows[np.array([any(map(str.isalpha, t)) for t in rows[text_col]], bool)]
     return fit(rows[text_col].tolist(), rows[lang_col].tolist())
 
 

@@ -7,6 +7,7 @@ Each function takes the session and the folder that holds ``documents``,
 from __future__ import annotations
 
 import os
+import warnings
 from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
@@ -27,7 +28,10 @@ KEY_SETTING = "spark.candlewick.pseudonym.key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "trial key")
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} isn't set: pseudonyms made with the public trial key can be undone by anyone", stacklevel=2)
+    return key or "trial key"
 
 
 def tokenizer_path() -> str:

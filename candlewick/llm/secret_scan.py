@@ -105,3 +105,9 @@ def scan(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", owner_
     return (rows.select("__row", F.col("__id").alias(id_col)).join(judged, "__row", "left")
             .select(id_col, F.coalesce("spans", F.array().cast(T.ArrayType(_SPAN))).alias("spans"),
                     F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_example", F.lit(0)).alias("n_example")))
+
+
+def mask_secrets(text: str | Column, mask: str = "[secret]") -> Column:
+    """The text with ``mask`` in place of all secrets of the known formats; built from SQL functions."""
+    assign = r"((?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?)[A-Za-z0-9+/_.=-]{6,}"
+    return F.regexp_replace(F.regexp_replace(text, assign, f"$1{mask}"), f"{ACCESS.pattern}|{HEX.pattern}", mask)

@@ -1,5 +1,6 @@
 """Operators that compare, order or rewrite a whole corpus, against brute force."""
 
+import hashlib
 import os
 import random
 import re
@@ -214,16 +215,86 @@ def test_mix_keeps_exact_weights(spark):
     out = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), weights, block_size=1, period=100)
     order = np.cumsum([r["source"] == "large" for r in out.orderBy("mix_slot", "mix_offset").collect()])
     assert len(order) == 600 and (abs(order - np.arange(1, 601) / 2) < 1).all()
-    # Nothing adds up over a long schedule.
+    # A whole period of the schedule fills all its slots.
     share = [1 / 7, 2 / 7, 4 / 7 - 1e-4, 1e-4]
-    slots = mixing.schedule(mixing.exact_weights(dict.fromkeys("abcd", 1), dict(zip("abcd", share)), 0.5, 100),
-                            [int(100_000 * w) for w in share])
-    for own, w in zip(slots, share, strict=True):
-        k = np.arange(len(own))
+    whole = mixing.whole_weights(dict.fromkeys("abcd", 1), dict(zip("abcd", share)), 0.5, 100)
+    slots = mixing.schedule(whole, whole)
+    assert sorted(np.concatenate(slots)) == list(range(sum(whole)))
+    for own, w in zip(slots, whole, strict=True):
+        k, w = np.arange(len(own)), w / sum(whole)
         assert (abs(k - w * own) < 1).all() and (abs(k + 1 - w * (own + 1)) < 1).all()
 
 
+def test_mix_repeats_its_schedule(spark):
+    sizes, weights = {"a": 1000, "b": 600, "c": 400}, {"a": 0.5, "b": 0.3, "c": 0.2}
+    docs = spark.createDataFrame([(i, "t", s, "x", "x") for s, n in sizes.items() for i in range(n)], SCHEMA)
+    out = mixing.mix_sources(docs, weights, block_size=2, chunks=5, parts=10).orderBy("mix_slot", "mix_offset").collect()
+    assert len({r["mix_slot"] for r in out}) == max(r["mix_slot"] for r in out) + 1 == 1000
+    seen = Counter()
+    for n, r in enumerate(out, 1):  # a hundred periods of ten slots
+        seen[r["source"]] += 1
+        assert n % 2 or all(abs(seen[s] - w * n) < 2 for s, w in weights.items()), n
+
+
 # Numbers, names and addresses are made up for the test.
+@pytest.mark.parametrize("value,form", [
+    ("123-45-6789", r"\d{3}-\d\d-\d{4}"), ("01 42 68 53 00", r"01( \d\d){4}"), ("912 345 678", r"9\d\d \d{3} \d{3}"),
+    ("912 34 56 78", r"9\d\d( \d\d){3}"), ("01.02.90", r"\d\d\.\d\d\.\d\d"), ("2001:db8::ff00:42:8329", r"\w{4}:\w{3}::\w{4}:\w\w:\w{4}"),
+    ("2001:0db8:0000:0000:0000:ff00:0042:8329", r"(\w{4}:){7}\w{4}"), ("müller@mail.example.com", r"u\w+@d\w+\.invalid"),
+    ("(482) 555-7951", r"\(\d{3}\) \d{3}-\d{4}")])
+def test_more_forms_get_pseudonyms(spark, value, form):
+    docs = spark.createDataFrame([(1, f"a {value}, b"), (2, f"({value})")], "doc_id long, text string")
+    first, second = (r["text"] for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect())
+    new = first[2:-3]
+    assert re.fullmatch(form, new) and new != value and second == f"({new})"
+
+
+def test_other_numbers_stay(spark):
+    texts = ["1700000000", "1700000000000", "order 4825557951", "12:30:45", "std::abs a::b", "31.02.90", "000-12-3456", "123-00-4567",
+             "1.912 345 678", "version 10.20.30.40.50", "3,912 345 678"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["text"] for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()] == texts
+
+
+def test_permutation_equals_a_plain_feistel_network(spark):
+    def plain(a, b, sizes, key):
+        for i in range(pseudonyms.ROUNDS):
+            digest = hashlib.sha256("|".join(map(str, (key, *sizes, i, b))).encode()).hexdigest()
+            a, b = b, (a + int(digest[:15], 16)) % sizes[i % 2]
+        return a, b
+
+    for sizes in ((7, 11), (10, 10), (1, 5)):
+        pairs = [(a, b) for a in range(sizes[0]) for b in range(sizes[1])]
+        df = spark.createDataFrame(pairs, "a long, b long")
+        size = [F.lit(n).cast("long") for n in sizes]
+        found = [tuple(r[0]) for r in df.select(pseudonyms.permute(F.col("a"), F.col("b"), *size, "key")).collect()]
+        assert found == [plain(*p, sizes, "key") for p in pairs] and sorted(found) == pairs
+
+
+def test_pipeline_keeps_columns_and_masks_secrets(spark, monkeypatch, tmp_path):
+    # Texts are invented words; the token is made up as well.
+    rng = random.Random(2)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    rows = [(i, f"{text()} token=abc123DEF456 x", "s", "en", float(i), "p", i, i, i) for i in range(60)] + [(60, *[None] * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, score double, predicted string, mix_slot long, mix_offset long, n_pseudonyms long")
+    labels = spark.createDataFrame([(i, 1, int(i % 7 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
+    docs.write.parquet(f"{tmp_path}/full/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    for name in ("full", "empty"):
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, f"{tmp_path}/full")
+        assert kept.columns == docs.columns, name
+        assert all(r["score"] is None or (r["score"], r["predicted"], r["mix_slot"], r["mix_offset"], r["n_pseudonyms"]) == (r["doc_id"], "p", *[r["doc_id"]] * 3)
+                   for r in kept.collect()), name
+    texts = [r["text"] for r in kept.collect() if r["text"]]
+    assert texts and all(t.endswith(" token=[secret] x") for t in texts)
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in kept.collect()}
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
 def test_pseudonyms(spark):
     card = "4250671878122065"
     rows = [(1, f"{card} call +1 (482) 555-7951, 67.190.110.215 or a.b@mail.example.com."), (2, f"{card} 4250 6718 7812 2065 12 on 2024-02-29"),

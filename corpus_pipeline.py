@@ -2,24 +2,37 @@
 
 Each stage takes the documents that the one before it kept, as written and read
 again, so that a failed stage starts anew from files. All stages but the last return
-the columns of ``documents``.
+the columns of ``documents``, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import mixing, near_texts, packing, pseudonyms, toxicity
+from candlewick.llm import mixing, near_texts, packing, pseudonyms, secret_scan, toxicity
 from candlewick.llm.queries import pseudonym_key, tokenizer_path
 from candlewick.llm.staging import stage
 from candlewick.sources.tables import read_table
 
+#: Characters of one block of the mix, so that sources get their share of text, not of documents.
+BLOCK_CHARS = 64_000
+
+
+def _beside(docs: DataFrame, new: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)`` with the columns of ``docs`` only; its own columns ``new`` don't replace any of them."""
+    aside = {c: f"__own_{c}" for c in docs.columns if c in new}
+    done = work(docs.withColumnsRenamed(aside))
+    return done.select(*(done[aside.get(c, c)].alias(c) for c in docs.columns))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier takes for toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model, keep=docs.columns).where("predicted = 0").select(*docs.columns)
+    return _beside(docs, ["score", "predicted"],
+                   lambda rows: toxicity.score(rows, model, keep=rows.columns).where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,14 +47,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data."""
-    new = pseudonyms.pseudonymise(docs, pseudonym_key(spark))
-    return new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Mask secrets and put pseudonyms in place of personal data."""
+    key = pseudonym_key(spark)
+    new = _beside(docs, ["n_pseudonyms"], lambda rows: pseudonyms.pseudonymise(rows.withColumn("text", secret_scan.mask_secrets("text")), key))
+    if "n_chars" in docs.columns:
+        new = new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return new
+
+
+def _mix(docs: DataFrame) -> DataFrame:
+    return mixing.mix_sources(docs, size=F.length("text"), block_size=BLOCK_CHARS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that sources alternate by their weights."""
-    return mixing.mix_sources(docs).orderBy("mix_slot", "mix_offset").select(*docs.columns)
+    """Write each stretch of the mix to a file of its own, so that every file holds all sources by their weights."""
+    return _beside(docs, ["mix_slot", "mix_offset"], lambda rows: _mix(rows).repartitionByRange("mix_slot", "mix_offset"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Files keep no order, so the places in the mix are worked out again; they depend on the documents alone.
     """
-    return packing.pack(mixing.mix_sources(docs), tokenizer_path(), order_cols=["mix_slot", "mix_offset"])
+    return packing.pack(_mix(docs), tokenizer_path(), order_cols=["mix_slot", "mix_offset"])
 
 
 STAGES = [

@@ -40,3 +40,8 @@ def round_half_away(dec: str | Column, places: int) -> Column:
 def to_float32(x: str | Column) -> Column:
     """Round a double to the nearest 32-bit float."""
     return _col(x).cast("float")
+
+
+def positive(x: str | Column) -> Column:
+    """True for a finite number above 0."""
+    return (_col(x) > 0) & (_col(x) < float("inf")) & ~F.isnan(_col(x))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import indicators
-from candlewick.operators.trades import valid_trades, volume_candles
+from candlewick.operators.trades import daily_liquidity, valid_trades, volume_candles
 from candlewick.plans.inputs import priced_ticks
 from candlewick.plans.tables import day_slice, overwrite_table, read_back, replace_days
 from candlewick.schemas import CANDLE_COLUMNS
@@ -189,3 +189,8 @@ def candle_volume(spark: SparkSession, root: str, table: str | None = None) -> D
     found = volume_candles(valid_trades(read_table(spark, root, "coin_trades")))
     overwrite_table(found, path, ["partition_key"], sort_cols=["base", "quote", "window_start"])
     return read_back(found, path)
+
+
+def coin_liquidity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How much each coin is traded per day and quote currency, to tell which candles rest on thin trading."""
+    return daily_liquidity(valid_trades(read_table(spark, root, "coin_trades")))

@@ -82,3 +82,9 @@ def valid_messages(spark: SparkSession, root: str) -> DataFrame:
     return (coin.select(F.lit("coin").alias("source"), *cols, F.col("cmp_last_updated").alias("event_time"))
             .unionByName(fx.select(F.lit("fx").alias("source"), *cols,
                                    F.col("wallex_last_updated").alias("event_time"))))
+
+
+def tick_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each coin tick with the time from and to which it stood, for backtests."""
+    ticks = inputs.coin_messages(spark, root).where("reason IS NULL").select(*POSITION, *COIN_FIELDS, "timestamp")
+    return K.version_spans(ticks, TICK_KEY)

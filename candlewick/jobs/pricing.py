@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.numeric import positive
+from candlewick.operators import overview
 from candlewick.operators.asof import asof_join
 from candlewick.operators.band_join import band_join
 from candlewick.operators.pricing import cross_rate, cross_rate_float32 as float32_rate
+from candlewick.operators.lead_lag import lead_lag
 from candlewick.operators.snapshots import direct_prices
+from candlewick.operators.trades import valid_trades
 from candlewick.plans import inputs
 from candlewick.plans.tables import day_slice, overwrite_table, read_back
 from candlewick.schemas import COIN_FIELDS, PRICED_COLUMNS
@@ -85,3 +89,14 @@ def tick_table_slice(spark: SparkSession, root: str, first_day: str = "2026-03-0
     priced = inputs.priced_ticks(spark, root)
     overwrite_table(priced, path, ["partition_key", "cmp_base"])
     return day_slice(read_back(priced, path), first_day, last_day, coins).select(*PRICED_COLUMNS)
+
+
+def market_overview(spark: SparkSession, root: str, as_of: str = "2026-03-08 00:00:00") -> DataFrame:
+    """The market page as of an instant."""
+    return overview.market_overview(inputs.priced_ticks(spark, root), valid_trades(read_table(spark, root, "coin_trades")), as_of)
+
+
+def coin_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each coin with BTC when its ticks are moved by up to five minutes."""
+    ticks = inputs.coin_ticks(spark, root, dedupe=False).where(positive("cmp_price"))
+    return lead_lag(ticks.groupBy("cmp_base", "cmp_quote", "cmp_last_updated").agg(F.max("cmp_price").alias("cmp_price")))

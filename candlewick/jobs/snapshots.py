@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import snapshots as S
 from candlewick.operators.fx_graph import cross_rate_closure
+from candlewick.operators.round_trips import best_round_trips
 from candlewick.session import run_folder
 from candlewick.sources.tables import read_table
 from candlewick.sources.topics import publish_messages
@@ -62,3 +63,8 @@ def fx_cross_rate_closure(spark: SparkSession, root: str) -> DataFrame:
 def fx_spread_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Bid/ask spread of each FX market per hour: where it is wide, the TMN rate is least reliable."""
     return S.fx_spreads(read_table(spark, root, "fx_snapshots"))
+
+
+def fx_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """What the best round trip through three or more assets returns in each FX snapshot."""
+    return best_round_trips(read_table(spark, root, "fx_snapshots"))

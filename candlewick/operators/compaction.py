@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,16 @@ def compact_log(messages: DataFrame) -> DataFrame:
     keyed = keep_latest(messages.where(F.col("key").isNotNull()),
                         ["topic", "partition", "key"], ["offset"])
     return keyed.unionByName(messages.where(F.col("key").isNull()))
+
+
+def version_spans(ticks: DataFrame, keys: Sequence[str], known: str = "timestamp") -> DataFrame:
+    """From when to when each version of a row stood, by the time it was ``known``.
+
+    Versions have equal ``keys``; of those known at an instant, the one with the greatest
+    partition and offset stands. ``known_to`` is null for the one that still does. Versions
+    that never stood give no row. A window holds the versions of one row, which are few.
+    """
+    newer = Window.partitionBy(*keys).orderBy(F.desc("partition"), F.desc("offset")).rowsBetween(Window.unboundedPreceding, -1)
+    spans = ticks.withColumn("known_to", F.min(known).over(newer)).withColumnRenamed(known, "known_from")
+    return (spans.where(F.col("known_to").isNull() | (F.col("known_to") > F.col("known_from")))
+            .select(*(c for c in ticks.columns if c != known), "known_from", "known_to"))

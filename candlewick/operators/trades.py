@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.numeric import positive
 from candlewick.functions.time import utc_date, window_end, window_start
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Complete trades with a finite price and volume above 0; re-sent copies count once."""
-    positive = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf")) & ~F.isnan(c)
     return trades.dropna(how="any").where(positive("trade_price") & positive("trade_volume")).dropDuplicates(["trade_id"])
 
 
@@ -30,3 +30,9 @@ def volume_candles(trades: DataFrame, minutes: int = 10) -> DataFrame:
             .withColumn("partition_key", utc_date("window_start"))
             .select("base", "quote", "window_start", "window_end", "open_price", "close_price", "max_price", "min_price",
                     "avg_price", "vwap", "volume", "n_trades", "partition_key"))
+
+
+def daily_liquidity(trades: DataFrame) -> DataFrame:
+    """Traded volume, number of trades and exact median trade size per coin, quote and UTC day."""
+    return (trades.groupBy(F.col("trade_base").alias("base"), F.col("trade_quote").alias("quote"), utc_date("trade_time").alias("day"))
+            .agg(F.sum("trade_volume").alias("volume"), F.count("*").alias("n_trades"), F.median("trade_volume").alias("median_size")))

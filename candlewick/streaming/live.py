@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.time import utc_date
 from candlewick.operators.compaction import keep_latest
-from candlewick.plans.tables import merge_into, table_exists
+from candlewick.plans.tables import merge_into, replace_partitions, table_exists
 from candlewick.session import run_folder
 from candlewick.streaming.runner import RunReport, run_available
 
@@ -93,9 +93,7 @@ def live_market_cap(priced: DataFrame, coins_path: str, totals_path: str, checkp
         touched = coins.join(days, "partition_key", "left_semi")
         totals = (touched.groupBy("cmp_last_updated", "cmp_quote", "partition_key")
                   .agg(F.sum("cmp_market_cap").alias("total_market_cap")))
-        (totals.repartition("partition_key").sortWithinPartitions("cmp_last_updated")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("partition_key").parquet(totals_path))
+        replace_partitions(totals, totals_path, ["partition_key"], ["cmp_last_updated"])
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return run_available(writer, "live_market_cap")

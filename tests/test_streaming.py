@@ -4,13 +4,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from candlewick.jobs import market_cap
 from candlewick.jobs import messages as message_jobs
 from candlewick.jobs import streams
 from candlewick.session import run_folder
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.live import read_latest, upsert_latest
 from candlewick.streaming.runner import run_available
-from candlewick.streaming.ticks import TickStreamPaths, read_tick_table, repair_late_ticks, run_tick_stream
+from candlewick.streaming.ticks import TickStreamPaths, join_state, read_tick_table, repair_late_ticks, run_tick_stream
 
 
 def test_stream_dedupe_equals_batch(spark, data_dir):
@@ -109,3 +110,24 @@ def test_late_ticks_are_kept_and_repaired(spark, data_dir):
     for r in found:
         coin, fx = (r.cmp_base, r.cmp_quote, r.cmp_last_updated), (r.wallex_base, r.wallex_quote, r.wallex_last_updated)
         assert r.is_repair == (coin in late["cmp_last_updated"] or fx in late["wallex_last_updated"])
+
+
+def test_join_state_is_evicted(spark, data_dir):
+    root, out = f"{data_dir}/sf0.001", run_folder(spark, "ticks")
+    streams.ingest(spark, root, out)
+    held = {r["side"]: r for r in join_state(spark, out).collect()}
+    newest = min(r["newest_tick"] for r in held.values())
+    total = message_jobs.decode_coin_messages(spark, root).count() + message_jobs.decode_fx_messages(spark, root).count()
+    assert 0 < sum(r["n_ticks"] for r in held.values()) < total / 100
+    # The watermark follows the slower side by ten minutes, and the band adds half a minute.
+    assert all(r["oldest_tick"] >= newest - dt.timedelta(minutes=12) for r in held.values())
+
+
+def test_market_cap_files_are_in_order_of_time(spark, data_dir):
+    table = run_folder(spark, "market_cap")
+    market_cap.market_cap_refresh(spark, f"{data_dir}/sf0.01", table)
+    files = spark.read.parquet(table).inputFiles()
+    assert files
+    for file in files:
+        times = [r[0] for r in spark.read.parquet(file).select("cmp_last_updated").collect()]
+        assert times == sorted(times)

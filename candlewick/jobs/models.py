@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewick.jobs.candles import candles_of, series
 from candlewick.jobs.quality import coin_price_series
-from candlewick.operators.series import previous_value
+from candlewick.operators.series import neighbours
 from candlewick.plans.tables import read_back
 from candlewick.session import run_folder
 
@@ -99,8 +99,7 @@ def candle_close_forecast(spark: SparkSession, root: str, history: int = 6) -> D
 
 def tick_log_returns(prices: DataFrame) -> DataFrame:
     """Previous and next price of each tick, and the log return into it."""
-    s = previous_value(prices, ["cmp_base", "cmp_quote"], "cmp_last_updated", ["cmp_price"])
-    s = previous_value(s, ["cmp_base", "cmp_quote"], "cmp_last_updated", ["cmp_price"], direction="next")
+    s = neighbours(prices, ["cmp_base", "cmp_quote"], "cmp_last_updated", ["cmp_price"])
     ok = (F.col("prev_cmp_price") > 0) & (F.col("cmp_price") > 0)
     return s.withColumn("log_return", F.when(ok, F.log(F.col("cmp_price") / F.col("prev_cmp_price"))))
 

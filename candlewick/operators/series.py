@@ -27,30 +27,29 @@ def _segment(df: DataFrame, order: str, segment_minutes: int) -> DataFrame:
     return df.withColumn(SEG, F.floor(F.unix_micros(F.col(order)) / width))
 
 
-def previous_value(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
-                   segment_minutes: int = 60, direction: str = "prev") -> DataFrame:
-    """Add ``prev_<col>`` (or ``next_<col>``) from the neighbouring row of each series.
+def neighbours(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
+               segment_minutes: int = 60, sides: Sequence[str] = ("prev", "next")) -> DataFrame:
+    """Add ``prev_<col>`` and ``next_<col>`` from the rows beside each row of a series, in one pass.
 
     Rows are ordered by ``order``, which must be unique within a series. The
-    first (last) row of a series gets nulls.
+    first row of a series gets nulls for ``prev``, the last one for ``next``.
     """
-    prev = direction == "prev"
-    shift = F.lag if prev else F.lead
-    prefix = "prev" if prev else "next"
+    shift, edge = {"prev": F.lag, "next": F.lead}, {"prev": F.max_by, "next": F.min_by}
     d = _segment(df, order, segment_minutes)
     w = Window.partitionBy(*keys, SEG).orderBy(order)
-    d = d.withColumn("_edge_row", shift(F.lit(True)).over(w).isNull())
-    for c in cols:
-        d = d.withColumn(f"_in_{c}", shift(c).over(w))
-    edge = F.max_by if prev else F.min_by
-    summary = (_segment(df, order, segment_minutes).groupBy(*keys, SEG)
-               .agg(edge(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_edge")))
+    inside = d.select("*", *(shift[side](F.struct(F.lit(True).alias("_there"), *cols)).over(w).alias(f"_in_{side}") for side in sides))
     ws = Window.partitionBy(*keys).orderBy(SEG)
-    summary = summary.select(*keys, SEG, shift("_edge").over(ws).alias("_nbr"))
-    d = d.join(summary, [*keys, SEG], "left")
-    out = d.select(*df.columns, *[F.when(F.col("_edge_row"), F.col(f"_nbr.{c}")).otherwise(F.col(f"_in_{c}"))
-                                  .alias(f"{prefix}_{c}") for c in cols])
-    return out
+    summary = (d.groupBy(*keys, SEG).agg(*(edge[side](F.struct(*cols), F.col(order)).alias(f"_edge_{side}") for side in sides))
+               .select(*keys, SEG, *(shift[side](f"_edge_{side}").over(ws).alias(f"_beyond_{side}") for side in sides)))
+    value = lambda side, c: F.when(F.col(f"_in_{side}").isNull(), F.col(f"_beyond_{side}.{c}")).otherwise(F.col(f"_in_{side}.{c}"))
+    return (inside.join(summary, [*keys, SEG], "left")
+            .select(*df.columns, *(value(side, c).alias(f"{side}_{c}") for side in sides for c in cols)))
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
+                   segment_minutes: int = 60, direction: str = "prev") -> DataFrame:
+    """One side of :func:`neighbours`."""
+    return neighbours(df, keys, order, cols, segment_minutes, (direction,))
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: str, flag: str, out: str,

@@ -8,6 +8,7 @@ partition, such as a day of BTC ticks, over several tasks instead of one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,10 +66,15 @@ def replace_days(df: DataFrame, path: str, partition_cols: Sequence[str], sort_c
             old = old.join(parts.select(day).distinct(), day, "left_semi")
         stale = [r[0] for r in old.join(parts, list(partition_cols), "left_anti").select(day).distinct().collect()]
     replace_partitions(rows, path, partition_cols, sort_cols)
-    for value in stale:
+
+    def rewrite(value) -> None:
         own = rows.where(F.col(day) == F.lit(value)).drop(day)
         (own.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*partition_cols[1:]).parquet(f"{path}/{day}={value}"))
+
+    if stale:
+        with ThreadPool(min(len(stale), 8)) as pool:  # Spark runs these jobs side by side
+            pool.map(rewrite, stale)
     return read_back(df, path)
 
 

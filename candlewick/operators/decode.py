@@ -43,7 +43,7 @@ def _parse(messages: DataFrame, wire, fields: list[str], time_field: str) -> Dat
     # The pattern of an instant already tells text from other values.
     typed = [(parse_instant(f) if f == time_field else text_field(f, f, text) if f in texts else F.col(f)).alias(f)
              for f in fields]
-    out = wide.select(*envelope, *typed)
+    out = wide.select(*envelope, F.inline(F.array(F.struct(*typed))))  # typed once, too
     reason = (F.when(_all_present(fields), F.lit(None).cast("string"))
               .when(F.col("value").isNull() | (F.length("value") == 0), F.lit("no_value"))
               .when(~is_json_object(F.col("value").cast("string")), F.lit("bad_json"))

@@ -122,6 +122,20 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.fit(["a b", "c"], [0, 0], [None, None]).score(["a", None])["predicted"].tolist() == [0, 0]
 
 
+# The insult is an invented word.
+def test_toxicity_learns_from_every_label(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, "en", 12) + " grobnik" * (i % 2) for i in range(3600)]
+    # Forty languages have one text each, which a model that left texts out would not know.
+    docs = spark.createDataFrame([(i, t, f"l{i // 90}" if i % 90 == 0 else "en", None, None) for i, t in enumerate(texts)], SCHEMA)
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"), part_size=500)
+    assert len(model.thresholds) == 41
+    draws = docs.selectExpr("xxhash64(doc_id) AS draw").where("pmod(draw, 3) < 2")
+    sizes = [r["count"] for r in draws.groupBy(toxicity.part_of("draw", 5)).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.3 * min(sizes)
+    assert model.score(["ei grobnik the", "ei the"])["predicted"].tolist() == [1, 0]
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(7)
     rows, labels = [], []

@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 import math
+import re
 from collections import defaultdict
 from itertools import permutations
 
 import pytest
 
 from candlewick.jobs import approx, pricing, quality, snapshots
+from candlewick.operators.lead_lag import lead_lag
 from candlewick.operators.response_fields import field_history
 from candlewick.operators.round_trips import best_trip
 from candlewick.plans import inputs
@@ -114,3 +116,14 @@ def test_renamed_and_retyped_fields_show(spark):
                      ("data.[].quote.*", "object"): (3, 1, 3), ("data.[].quote.*.price", "number"): (1, 1, 1),
                      ("data.[].quote.*.price", "null"): (1, 1, 1), ("data.[].quote.*.price", "string"): (1, 2, 2),
                      ("data.[].quote.*.last", "string"): (1, 3, 3)}
+
+
+def test_lead_lag_never_gathers_a_quote_in_one_task(spark, data_dir, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no side were known to be small
+    try:
+        lead_lag(inputs.coin_ticks(spark, f"{data_dir}/sf0.001")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and not re.search(r"SortMergeJoin \[cmp_quote#\d+\],", plan)

@@ -34,6 +34,50 @@ def candle_aggregates(priced: DataFrame, bucket: Column, bucket_name: str = "win
                  F.avg(price).alias("avg_price"), F.count(F.lit(1)).alias("n_rows")))
 
 
+def tick_groups(ticks: DataFrame, keys: Sequence[str], price: str, order: str, out: str) -> DataFrame:
+    """One row for all ticks with equal ``keys``, which include their time.
+
+    Where many ticks share their second, the pairs of two such groups are far more than their ticks.
+    The struct ``out`` holds what :func:`paired_groups` needs of them: their number, the sum and
+    extremes of their prices, and the first and last by ``order`` with the extremes of their prices.
+    """
+    p, least = F.col(price), F.struct(F.col(order).alias("at"), (-F.col(price)).alias("p"))
+    greatest = F.struct(F.col(order).alias("at"), F.col(price).alias("p"))
+    return ticks.groupBy(*keys).agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.sum(p).alias("total"), F.min(p).alias("low"), F.max(p).alias("high"),
+        F.min(greatest).alias("first_low"), F.min(least).alias("first_high"),
+        F.max(least).alias("last_low"), F.max(greatest).alias("last_high")).alias(out))
+
+
+def paired_groups(pairs: DataFrame, fx: str, coin: str) -> DataFrame:
+    """What :func:`grouped_candles` needs of all pairs between the ticks of two groups, without forming them.
+
+    A price is the product of both ticks' prices, so its extremes are products of theirs.
+    """
+    products = [F.col(f"{fx}.{a}") * F.col(f"{coin}.{b}") for a in ("low", "high") for b in ("low", "high")]
+
+    def ends(side: str, pick) -> Column:
+        # The second price of a struct is negated, so that one order finds both extremes.
+        prices = lambda group: (F.col(f"{group}.{side}_low.p") * (1 if side == "first" else -1),
+                                F.col(f"{group}.{side}_high.p") * (-1 if side == "first" else 1))
+        return F.struct(*ORDER, F.col(f"{fx}.{side}_low.at").alias("fx"), F.col(f"{coin}.{side}_low.at").alias("coin"),
+                        pick(*(a * b for a in prices(fx) for b in prices(coin))).alias("price"))
+
+    return pairs.withColumns({
+        "first": ends("first", F.least), "last": ends("last", F.greatest),
+        "low": F.least(*products), "high": F.greatest(*products),
+        "total": F.col(f"{fx}.total") * F.col(f"{coin}.total"), "n": F.col(f"{fx}.n") * F.col(f"{coin}.n")})
+
+
+def grouped_candles(groups: DataFrame, minutes: int = 10) -> DataFrame:
+    """The candles of all pairs that :func:`paired_groups` sums up."""
+    agg = (groups.groupBy(F.col("cmp_base").alias("base"), F.col("wallex_quote").alias("quote"),
+                          window_start("wallex_last_updated", minutes).alias("window_start"))
+           .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("max_price"),
+                F.min("low").alias("min_price"), (F.sum("total") / F.sum("n")).alias("avg_price")))
+    return _labelled(agg, minutes)
+
+
 def candles(priced: DataFrame, minutes: int = 10, swap_open_close: bool = False,
             tie_break: Sequence[str] = (), time_col: str = "wallex_last_updated",
             base: str = "cmp_base", quote: str = "wallex_quote", price: str = "base_price_tmn") -> DataFrame:
@@ -44,6 +88,10 @@ def candles(priced: DataFrame, minutes: int = 10, swap_open_close: bool = False,
     """
     agg = candle_aggregates(priced, window_start(time_col, minutes), base=base, quote=quote,
                             price=price, order=(time_col, "cmp_last_updated"), tie_break=tie_break)
+    return _labelled(agg, minutes, swap_open_close)
+
+
+def _labelled(agg: DataFrame, minutes: int, swap_open_close: bool = False) -> DataFrame:
     open_, close = ("last", "first") if swap_open_close else ("first", "last")
     return agg.select(
         "base", "quote", "window_start",

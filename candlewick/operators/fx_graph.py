@@ -53,12 +53,12 @@ def cross_rate_closure(snapshots: DataFrame, target: str = "TMN") -> DataFrame:
     hop = 0
     while True:
         hop += 1
-        step = edges.join(frontier.withColumnRenamed("node", "dst"), ["sid", "dst"])
+        step = edges.join(frontier.withColumnRenamed("node", "dst").hint("merge"), ["sid", "dst"])
         chain = F.when(F.col("dst") == target, F.array().cast("array<string>")).otherwise(
             F.concat(F.array(F.col("dst")), F.col("chain")))
         cand = step.select("sid", F.col("src").alias("node"), chain.alias("chain"),
                            (F.col("rate") * F.col("price_tmn")).alias("price_tmn"))
-        cand = cand.join(reached.select("sid", "node"), ["sid", "node"], "left_anti")
+        cand = cand.join(reached.select("sid", "node").hint("merge"), ["sid", "node"], "left_anti")
         best = (cand.groupBy("sid", "node").agg(F.min(F.struct("chain", "price_tmn")).alias("c"))
                 .select("sid", "node", F.lit(hop).alias("hops"), F.col("c.chain").alias("chain"),
                         F.col("c.price_tmn").alias("price_tmn"))
@@ -68,7 +68,7 @@ def cross_rate_closure(snapshots: DataFrame, target: str = "TMN") -> DataFrame:
         reached = reached.unionByName(best)
         frontier = best
     priced = reached.where(F.col("node") != target)
-    out = priced.join(snaps, "sid")
+    out = priced.join(snaps.hint("merge"), "sid")
     return out.select("fetched_at", F.col("node").alias("asset"), F.col("hops").cast("int").alias("hops"),
                       "price_tmn", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
                       ).drop("_copy")

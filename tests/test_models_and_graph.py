@@ -92,3 +92,9 @@ def test_cross_rate_closure_matches_brute_force(spark):
     assert len(got) == 2 * len(expect)
     for asset, hops, price in got:
         assert hops == expect[asset][0] and price == pytest.approx(expect[asset][1], rel=1e-12)
+
+
+def test_cross_rate_closure_sends_no_side_through_the_driver(spark, data_dir, capsys):
+    cross_rate_closure(spark.read.parquet(f"{data_dir}/sf0.001/fx_snapshots.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

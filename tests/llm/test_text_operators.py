@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from candlewick.llm import language_id, passage_quality, quality_rules, secret_scan, toxicity
+from candlewick.llm import language_id, passage_quality, quality_rules, secret_scan, staging, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 SYLLABLES = {"en": "the and ing ion er th at he", "de": "ung sch ein ich heit der pf zu", "fr": "eau tion ou les que é ai dans"}
@@ -136,6 +136,21 @@ def test_toxicity_learns_from_every_label(spark):
     assert model.score(["ei grobnik the", "ei the"])["predicted"].tolist() == [1, 0]
 
 
+def test_few_rows_with_other_ids_reach_a_join_by_id(spark):
+    rows = spark.range(200_000).selectExpr("IF(id % 1000 = 999, NULL, id) AS doc_id", "id")
+    ids = spark.range(0, 200_000, 10).selectExpr("int(id) AS doc_id").union(spark.createDataFrame([(None,), (10,)], "doc_id int"))
+    left = staging.likely_in(rows, ids, "doc_id")
+    assert left.where("doc_id % 10 = 0").count() == 20_000
+    assert left.count() < 20_200
+
+
+def test_toxicity_training_collects_no_row_objects(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "some words" + " grobnik" * (i % 2), "en", None, None) for i in range(60)], SCHEMA)
+    monkeypatch.setattr(type(docs), "toPandas", None)
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    assert model.score(["some grobnik"])["predicted"].tolist() == [1]
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(7)
     rows, labels = [], []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.time import utc_date
 from candlewick.operators.compaction import keep_latest
-from candlewick.plans.tables import merge_into, replace_partitions, table_exists
+from candlewick.plans.tables import merge_into, overwrite_table, replace_partitions, table_exists
 from candlewick.session import run_folder
 from candlewick.streaming.runner import RunReport, run_available
 
@@ -37,7 +37,7 @@ def upsert_rows(rows: DataFrame, path: str, keys: Sequence[str], partition_cols:
     spark = rows.sparkSession
     if not table_exists(spark, path):
         # A replay replaces what a failed first attempt left.
-        rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        overwrite_table(rows, path, partition_cols)
         return
     if not rows.isEmpty():
         merge_into(spark, path, rows, keys, partition_cols)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from candlewick.plans import compaction, inputs
+from candlewick.plans import compaction, inputs, tables
 from candlewick.session import run_folder
 
 
@@ -33,3 +33,12 @@ def test_merged_table_keeps_all_rows_and_reads_few_files(spark, data_dir):
     compaction.compact(spark, table)
     assert compaction.read_ticks(spark, table).count() == ticks.count() + 5
     ticks.unpersist()
+
+
+def test_a_merge_stages_no_file_for_each_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "run_folder", lambda _, name: str(tmp_path / name))
+    rows = spark.range(80).selectExpr("date_add(DATE'2026-03-01', int(id % 40)) AS day", "id", "id * 2 AS price")
+    tables.overwrite_table(rows, str(tmp_path / "table"), ["day"])
+    tables.merge_into(spark, str(tmp_path / "table"), rows.selectExpr("day", "id", "price + 1 AS price"), ["id"], ["day"])
+    assert spark.read.parquet(str(tmp_path / "table")).agg({"price": "sum"}).first()[0] == 80 * 79 + 80
+    assert len(list((tmp_path / "merge-staged").rglob("*.parquet"))) < 40

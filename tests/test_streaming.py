@@ -11,7 +11,16 @@ from candlewick.session import run_folder
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.live import read_latest, upsert_latest
 from candlewick.streaming.runner import run_available
-from candlewick.streaming.ticks import TickStreamPaths, join_state, read_tick_table, repair_late_ticks, run_tick_stream
+from candlewick.streaming.ticks import (
+    TickStreamPaths,
+    append_tick_table,
+    busy_coins,
+    join_state,
+    read_tick_table,
+    repair_late_ticks,
+    run_tick_stream,
+    stream_tick_table,
+)
 
 
 def test_stream_dedupe_equals_batch(spark, data_dir):
@@ -44,6 +53,21 @@ def test_restart_adds_only_new_pairs(spark, data_dir):
     assert counts[0] <= counts[1] == counts[2]
 
 
+def test_only_busy_coins_get_several_files_a_day(spark):
+    source, out = run_folder(spark, "priced"), run_folder(spark, "ticks")
+    ticks = spark.range(48).selectExpr(
+        "IF(id % 2 = 0, 'A', 'B') AS cmp_base", "'USDT' AS cmp_quote", "1D AS cmp_price", "1D AS cmp_market_cap",
+        "TIMESTAMP'2026-03-01' + make_interval(0, 0, 0, 0, id div 2) AS cmp_last_updated", "'USDT' AS wallex_base", "'TMN' AS wallex_quote",
+        "2D AS wallex_price", "cmp_last_updated AS wallex_last_updated", "2D AS base_price_tmn", "DATE'2026-03-01' AS partition_key")
+    assert busy_coins(ticks.unionAll(ticks.where("cmp_base = 'A'")), 24) == ["A"] and busy_coins(ticks) == []
+    ticks.write.partitionBy("partition_key", "cmp_base").parquet(source)
+    stream = stream_tick_table(spark, source).withWatermark("wallex_last_updated", "10 minutes").dropDuplicates()
+    append_tick_table(stream, out, f"{out}/_checkpoint", busy=["A"])
+    found = read_tick_table(spark, out)
+    files = dict(map(tuple, found.select("cmp_base", F.input_file_name()).distinct().groupBy("cmp_base").count().collect()))
+    assert found.count() == 48 and files["A"] > 1 and files["B"] == 1
+
+
 def test_latest_price_stream_equals_batch_rule(spark, data_dir):
     root = f"{data_dir}/odd"
     got = streams.stream_latest_price(spark, root)

@@ -32,6 +32,7 @@ from candlewick.streaming.ticks import (
     FX_KEY,
     TickStreamPaths,
     append_tick_table,
+    busy_coins,
     join_state,
     priced_stream,
     read_tick_table,
@@ -82,7 +83,8 @@ def archive_tick_stream(spark: SparkSession, root: str, out: str) -> str:
     """Stream-stream band join of the tick archives into a tick table; returns its path."""
     coin, fx = tick_archive_streams(spark, root)
     path = f"{out}/ticks"
-    append_tick_table(priced_stream(coin, fx), path, f"{out}/_checkpoints/ticks", "archive_ticks")
+    append_tick_table(priced_stream(coin, fx), path, f"{out}/_checkpoints/ticks", "archive_ticks",
+                      busy_coins(read_table(spark, root, "coin_ticks")))
     return path
 
 

@@ -10,7 +10,7 @@ from candlewick.jobs import streams
 from candlewick.session import run_folder
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.live import read_latest, upsert_latest
-from candlewick.streaming.runner import run_available
+from candlewick.streaming.runner import LEAST_PARTITIONS, run_available
 from candlewick.streaming.ticks import (
     TickStreamPaths,
     append_tick_table,
@@ -104,6 +104,21 @@ def test_report_counts_every_micro_batch(spark):
     assert report.input_rows == 120 and report.batches >= len(seen) > 100
 
 
+def test_small_state_has_few_partitions(spark):
+    source, checkpoint = run_folder(spark, "ids"), run_folder(spark, "checkpoint")
+    spark.range(4).write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        stream = spark.readStream.schema("id long").parquet(source).dropDuplicates()
+        run_available(stream.writeStream.format("noop").option("checkpointLocation", checkpoint), "few_partitions")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    held = spark.read.format("state-metadata").load(checkpoint).first()["numPartitions"]
+    assert held == max(LEAST_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_late_ticks_are_kept_and_repaired(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     landing, out = run_folder(spark, "landing"), run_folder(spark, "ticks")

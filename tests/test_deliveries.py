@@ -11,7 +11,7 @@ from candlewick.operators.candles import candles
 from candlewick.operators.decode import decode_coin_messages, decode_fx_messages
 from candlewick.operators.market_cap import total_market_cap
 from candlewick.operators.pricing import price_ticks
-from candlewick.plans.deliveries import COIN_KEY, FX_KEY, PAIR_KEY, POSITION, take_delivery
+from candlewick.plans.deliveries import COIN_KEY, FX_KEY, PAIR_KEY, POSITION, _flag_known, take_delivery
 from candlewick.schemas import CANDLE_COLUMNS, MARKET_CAP_COLUMNS
 from candlewick.session import run_folder
 from helpers import same_rows
@@ -60,3 +60,14 @@ def test_only_touched_days_are_rewritten(spark):
     kept = before & (files("candles") | files("market_cap"))
     assert sorted(f.split("partition_key=")[1][:10] for f in kept) == ["2026-03-01", "2026-03-01", "2026-03-02"]
     assert take_delivery(coin((5, 1, 3.0)), fx(), "2026-03-04", out).count() == 0
+
+
+def test_earlier_rows_are_picked_without_a_shuffle(spark):
+    rows = spark.range(100_000).selectExpr("id", "CAST(id % 7 AS STRING) AS coin", "timestamp_seconds(id) AS t")
+    found = _flag_known(rows, rows.where("id % 100 = 3"), ["coin", "t"], "known")
+    assert found.columns == ["id", "coin", "t", "known"] and found.count() == 100_000
+    assert found.where("id % 100 = 3 AND known").count() == 1000
+    assert found.where("id % 100 <> 3 AND known").count() < 100
+    assert _flag_known(rows, rows.where("id < 0"), ["coin", "t"], "known").where("known").count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
